@@ -111,3 +111,81 @@ def multi_width_buckets(spark: SparkSession, tables_dir: str,
     kept = filters.filter_session(_deals(spark, tables_dir), time_from, time_to)
     fanned = buckets.bucket_from_origin(buckets.expand_widths(kept, list(widths_ms)), "width_ms", origin)
     return fanned.select("symbol", "deal_id", "moment", "width_ms", "bucket")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names). Tests run
+# each statement next to the Spark report of the same name and compare the rows.
+
+_PRICED = "SELECT *, epoch_ms(moment) AS ms FROM deals WHERE moment IS NOT NULL AND price IS NOT NULL"
+
+OPEN_PRICES_SQL = f"""
+SELECT symbol, moment::DATE AS trade_date, arg_min(price, (moment, deal_id, price)) AS open
+FROM ({_PRICED}) GROUP BY ALL
+"""
+
+CLOSE_PRICES_SQL = f"""
+SELECT symbol, moment::DATE AS trade_date, arg_max(price, (moment, deal_id, price)) AS close
+FROM ({_PRICED}) GROUP BY ALL
+"""
+
+HIGH_LOW_PRICES_SQL = f"""
+SELECT symbol, moment::DATE AS trade_date, max(price) AS high, min(price) AS low
+FROM ({_PRICED}) GROUP BY ALL
+"""
+
+SESSION_CANDLES_SQL = f"""
+WITH d AS (SELECT *, ms % 86400000 AS msd, ms - ms % 86400000 AS day0 FROM ({_PRICED})),
+b AS (SELECT *, make_timestamp((day0 + 36000000 + floor((msd - 36000000) / 3600000)::BIGINT * 3600000) * 1000)
+        AS start FROM d WHERE msd BETWEEN 36000000 AND 64800000)
+SELECT symbol, start, arg_min(price, (moment, deal_id, price)) AS open, max(price) AS high,
+       min(price) AS low, arg_max(price, (moment, deal_id, price)) AS close
+FROM b GROUP BY symbol, start
+"""
+
+CANDLE_RESAMPLE_SQL = SESSION_CANDLES_SQL
+
+MULTI_WIDTH_CANDLES_SQL = f"""
+WITH d AS (SELECT * FROM ({_PRICED}) WHERE ms % 86400000 BETWEEN 36000000 AND 64800000),
+w AS (SELECT unnest([60000, 300000, 3600000])::BIGINT AS width_ms),
+b AS (SELECT d.*, w.width_ms, floor((ms - 1738576800000) / w.width_ms)::BIGINT AS bucket FROM d, w)
+SELECT symbol, width_ms, bucket, make_timestamp((1738576800000 + bucket * width_ms) * 1000) AS start,
+       arg_min(price, (moment, deal_id, price)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (moment, deal_id, price)) AS close
+FROM b GROUP BY symbol, width_ms, bucket
+"""
+
+DEALS_MATCHING_PATTERN_SQL = """
+SELECT * FROM deals WHERE regexp_full_match(symbol, '[A-Z]+[FGHJKMNQUVXZ][0-9]')
+"""
+
+DEALS_FOR_SYMBOLS_SQL = """
+SELECT * FROM deals WHERE symbol IN (SELECT symbol FROM watchlists WHERE list_name = 'legacy')
+"""
+
+DEALS_IN_DATE_RANGE_SQL = """
+SELECT * FROM deals WHERE moment::DATE BETWEEN DATE '2025-02-10' AND DATE '2025-02-14'
+"""
+
+DEALS_IN_SESSION_SQL = """
+SELECT * FROM deals WHERE moment IS NOT NULL AND epoch_ms(moment) % 86400000 BETWEEN 36000000 AND 64800000
+"""
+
+SESSION_BUCKETS_SQL = """
+WITH d AS (SELECT symbol, deal_id, moment, epoch_ms(moment) AS ms FROM deals WHERE moment IS NOT NULL),
+b AS (SELECT *, floor((ms % 86400000 - 36000000) / 420000)::BIGINT AS bucket, ms - ms % 86400000 AS day0
+      FROM d WHERE ms % 86400000 BETWEEN 36000000 AND 64800000)
+SELECT symbol, deal_id, moment, bucket, make_timestamp((day0 + 36000000 + bucket * 420000) * 1000) AS start FROM b
+"""
+
+ORIGIN_BUCKETS_SQL = """
+WITH d AS (SELECT symbol, deal_id, moment, floor((epoch_ms(moment) - 1738576800000) / 420000)::BIGINT AS bucket
+           FROM deals WHERE moment IS NOT NULL)
+SELECT symbol, deal_id, moment, bucket, make_timestamp((1738576800000 + bucket * 420000) * 1000) AS start FROM d
+"""
+
+MULTI_WIDTH_BUCKETS_SQL = """
+WITH d AS (SELECT symbol, deal_id, moment, epoch_ms(moment) AS ms FROM deals
+           WHERE moment IS NOT NULL AND epoch_ms(moment) % 86400000 BETWEEN 36000000 AND 64800000),
+w AS (SELECT unnest([60000, 300000, 3600000])::BIGINT AS width_ms)
+SELECT symbol, deal_id, moment, width_ms, floor((ms - 1738576800000) / width_ms)::BIGINT AS bucket FROM d, w
+"""
