@@ -37,6 +37,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once as Parquet to ``folder`` (a fresh path in the shared folder) and read it back.
+
+    One job computes and stores the rows; the returned DataFrame starts a new, short
+    lineage. Metrics observed on ``df`` are reported by that job.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
