@@ -106,11 +106,6 @@ def power_iteration_vector(spark: SparkSession, tables_dir: str, steps: int = 50
     return mx.power_iteration(mat, n, steps)
 
 
-def matrix_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exposures × loadings product rendered as tagged tab-separated lines, three decimals."""
-    return mf.matrix_lines(sparse_matmul(spark, tables_dir), "C", "%.3f")
-
-
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 def _operand_sql(matrix: str, tag: str) -> str:
