@@ -42,6 +42,17 @@ def epoch_millis(ts: Column | str) -> Column:
     )
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Whole microseconds from 1970-01-01 00:00 wall clock to ``ts``, zone-free like :func:`epoch_millis`."""
+    c = _col(ts)
+    return (
+        F.unix_date(F.to_date(c)).cast("long") * F.lit(MS_PER_DAY * 1000)
+        + F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    )
+
+
 def floor_millis(ts: Column | str) -> Column:
     """Epoch milliseconds of ``ts``; an alias of :func:`epoch_millis`, which already floors."""
     return epoch_millis(ts)

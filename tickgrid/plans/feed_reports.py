@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.operators import feed
+from tickgrid.operators.correlation import correlate
 from tickgrid.session import table
 
 
@@ -45,6 +46,12 @@ def approx_distinct_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
                                "deals_approx")
 
 
+def price_volume_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of deal price and volume per symbol, repeated rows included."""
+    d = _deals(spark, tables_dir).select("symbol", "price", F.col("volume").cast("double").alias("volume"))
+    return correlate(d, ["symbol"], "price", "volume")
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 DEAL_DEDUP_SQL = """
@@ -59,3 +66,10 @@ SYMBOL_ACTIVITY_SQL = """
 SELECT symbol, count(*) AS deals, min(moment) AS first_moment, max(moment) AS last_moment,
        count(DISTINCT moment::DATE) AS trading_days
 FROM deals WHERE moment IS NOT NULL GROUP BY symbol"""
+
+PRICE_VOLUME_CORRELATION_SQL = """
+WITH d AS (SELECT symbol, price AS x, volume::DOUBLE AS y FROM deals WHERE price IS NOT NULL AND volume IS NOT NULL),
+st AS (SELECT symbol, count(*) AS n, covar_pop(x, y) AS cv, stddev_pop(x) AS s1, stddev_pop(y) AS s2,
+              max(abs(x)) AS m1, max(abs(y)) AS m2 FROM d GROUP BY symbol)
+SELECT symbol, n, CASE WHEN n >= 2 AND s1 > 1e-12 * m1 AND s2 > 1e-12 * m2
+                       THEN greatest(-1.0, least(1.0, cv / (s1 * s2))) END AS correlation FROM st"""
