@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.functions.timecols import (
-    day_start_millis,
+    MS_PER_DAY,
     floor_div,
     floor_millis,
     from_epoch_millis,
     hhmm_to_millis,
-    ms_of_day,
 )
 
 _EPOCH = _dt.datetime(1970, 1, 1)
@@ -50,27 +49,33 @@ def origin_millis(origin: _dt.datetime | str) -> int:
 
 
 def bucket_by_session(
-    trades: DataFrame, width_ms: int, time_from: int = 1000, ts: str = "moment"
+    trades: DataFrame, width_ms: int, time_from: int = 1000, ts: str = "moment", ms: str | None = None
 ) -> DataFrame:
-    """Add ``bucket`` and ``start``: buckets of ``width_ms`` counted from each day's session start."""
+    """Add ``bucket`` and ``start``: buckets of ``width_ms`` counted from each day's session start.
+
+    ``ms`` optionally names a column already holding the epoch milliseconds of ``ts``.
+    """
     width = validate_width(width_ms)
     session_start = hhmm_to_millis(time_from)
-    offset = ms_of_day(ts) - F.lit(session_start)
-    bucket = floor_div(offset, width)
-    start = from_epoch_millis(day_start_millis(ts) + F.lit(session_start) + bucket * F.lit(width))
+    m = F.col(ms) if ms else floor_millis(ts)
+    of_day = F.pmod(m, F.lit(MS_PER_DAY))
+    bucket = floor_div(of_day - F.lit(session_start), width)
+    start = from_epoch_millis(m - of_day + F.lit(session_start) + bucket * F.lit(width))
     return trades.withColumn("bucket", bucket.cast("long")).withColumn("start", start)
 
 
 def bucket_from_origin(
-    trades: DataFrame, width_ms: int | str, origin: _dt.datetime | str, ts: str = "moment"
+    trades: DataFrame, width_ms: int | str, origin: _dt.datetime | str, ts: str = "moment",
+    ms: str | None = None,
 ) -> DataFrame:
     """Add ``bucket`` and ``start``: buckets numbered from one fixed origin, floor rounding.
 
-    ``width_ms`` is a positive integer or the name of a column holding the width per row.
+    ``width_ms`` is a positive integer or the name of a column holding the width per row;
+    ``ms`` optionally names a column already holding the epoch milliseconds of ``ts``.
     """
     o = origin_millis(origin)
     width = F.col(width_ms) if isinstance(width_ms, str) else F.lit(validate_width(width_ms))
-    d = floor_millis(ts) - F.lit(o)
+    d = (F.col(ms) if ms else floor_millis(ts)) - F.lit(o)
     bucket = floor_div(d, width)
     start = from_epoch_millis(F.lit(o) + bucket * width)
     return trades.withColumn("bucket", bucket.cast("long")).withColumn("start", start)

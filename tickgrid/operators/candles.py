@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickgrid.functions.timecols import epoch_millis
 from tickgrid.operators.buckets import (
     bucket_by_session,
     bucket_from_origin,
@@ -99,7 +100,7 @@ def session_candle_state(
     """Candle state per symbol and session-anchored bucket start."""
     validate_width(width_ms)
     kept = filter_session(priced(trades, ts=ts), time_from, time_to, ts=ts)
-    bucketed = bucket_by_session(kept, width_ms, time_from, ts=ts)
+    bucketed = bucket_by_session(kept.withColumn("_ms", epoch_millis(ts)), width_ms, time_from, ts=ts, ms="_ms")
     return bucketed.groupBy(F.col(symbol).alias("symbol"), "start").agg(*state_aggs(ts=ts))
 
 
@@ -132,8 +133,8 @@ def multi_width_candles(
 
     Returns ``symbol, width_ms, bucket, start, open, high, low, close``.
     """
-    kept = filter_session(priced(trades, ts=ts), time_from, time_to, ts=ts)
-    fanned = bucket_from_origin(expand_widths(kept, widths_ms), "width_ms", origin, ts=ts)
+    kept = filter_session(priced(trades, ts=ts), time_from, time_to, ts=ts).withColumn("_ms", epoch_millis(ts))
+    fanned = bucket_from_origin(expand_widths(kept, widths_ms), "width_ms", origin, ts=ts, ms="_ms")
     state = fanned.groupBy("symbol", "width_ms", "bucket").agg(F.min("start").alias("start"), *state_aggs(ts=ts))
     return state.select(
         "symbol", "width_ms", "bucket", "start",

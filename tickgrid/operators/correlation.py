@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickgrid.functions.stats import pearson_columns
 from tickgrid.operators.series import simple_return, with_position, with_previous
+from tickgrid.session import checkpoint
 
 # Largest pair table broadcast to the join with close series; larger ones shuffle.
 MAX_BROADCAST_PAIRS = 200_000
@@ -62,24 +63,24 @@ def align_common(closes: DataFrame, pairs: DataFrame | None = None,
                  keys: Sequence[str] = ("width_ms", "bucket")) -> DataFrame:
     """Keep the buckets where both symbols of a pair have a close; no gap filling.
 
-    With ``pairs`` given, only those pairs are aligned, through two equi-joins. Without
-    it, every pair of symbols that share a bucket is formed by one self-join on
-    ``keys``: a bucket holds at most one close per symbol, so each join group is bounded
-    by the number of symbols, however large the data.
+    Pairs are formed by one self-join of the closes on ``keys``: a bucket holds at most
+    one close per symbol, so each join group is bounded by the number of symbols however
+    large the data, and only pairs that share a bucket are produced. With ``pairs``
+    given (restrict ``closes`` to their symbols first), a semi-join against the
+    size-checked pair table keeps the requested ones.
     """
     keys = list(keys)
+    a = closes.select(F.col("symbol").alias("sec1"), *keys, F.col("close").alias("close1"))
+    b = closes.select(F.col("symbol").alias("sec2"), *[F.col(k).alias("_r_" + k) for k in keys],
+                      F.col("close").alias("close2"))
+    cond = F.col("sec1") < F.col("sec2")
+    for k in keys:
+        cond = cond & (F.col(k) == F.col("_r_" + k))
+    aligned = a.join(b, cond).select("sec1", "sec2", *keys, "close1", "close2")
     if pairs is None:
-        a = closes.select(F.col("symbol").alias("sec1"), *keys, F.col("close").alias("close1"))
-        b = closes.select(F.col("symbol").alias("sec2"), *[F.col(k).alias("_r_" + k) for k in keys],
-                          F.col("close").alias("close2"))
-        cond = F.col("sec1") < F.col("sec2")
-        for k in keys:
-            cond = cond & (F.col(k) == F.col("_r_" + k))
-        return a.join(b, cond).select("sec1", "sec2", *keys, "close1", "close2")
+        return aligned
     p = _bounded(pairs.select("sec1", "sec2").distinct(), MAX_BROADCAST_PAIRS)
-    left = _side(closes, p, "sec1", keys)
-    right = closes.select(F.col("symbol").alias("sec2"), *keys, F.col("close").alias("close2"))
-    return left.join(right, ["sec2", *keys]).select("sec1", "sec2", *keys, "close1", "close2")
+    return aligned.join(p, ["sec1", "sec2"], "left_semi")
 
 
 def pair_returns(aligned: DataFrame, series_keys: Sequence[str] = ("width_ms",), order: str = "bucket",
@@ -109,8 +110,11 @@ def pair_correlations(closes: DataFrame, pairs: DataFrame | None, widths_ms: Seq
     """Return correlation per pair and width: ``sec1, sec2, width_ms, n, correlation``.
 
     Every pair of ``pairs`` (or, when None, every pair of symbols present in
-    ``closes``) gets one row per width, ``n = 0`` and NULL when nothing aligns.
+    ``closes``) gets one row per width, ``n = 0`` and NULL when nothing aligns. The
+    closes are materialised once in the shared checkpoint folder, since both sides of
+    the alignment and the pair list read them.
     """
+    closes = closes.select("symbol", "width_ms", "bucket", "close")
     aligned = align_common(closes, pairs)
     rets = pair_returns(aligned, ["width_ms"], keep_first=True)
     stats = correlate(rets, ["sec1", "sec2", "width_ms"])

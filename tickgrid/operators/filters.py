@@ -71,7 +71,8 @@ def filter_dates(
 def in_session(ts: Column | str, time_from: int, time_to: int) -> Column:
     """True when the time of day of ``ts`` lies in ``[time_from, time_to]`` (HHmm, inclusive)."""
     lo, hi = session_bounds_millis(time_from, time_to)
-    return ms_of_day(ts).between(lo, hi)
+    # |2m − (lo + hi)| ≤ hi − lo is lo ≤ m ≤ hi with m written once, so it is computed once.
+    return F.abs(ms_of_day(ts) * 2 - F.lit(lo + hi)) <= F.lit(hi - lo)
 
 
 def filter_session(trades: DataFrame, time_from: int = 1000, time_to: int = 1800, ts: str = "moment") -> DataFrame:

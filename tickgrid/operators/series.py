@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickgrid.functions.timecols import floor_div
+from tickgrid.functions.timecols import epoch_millis, floor_div
 from tickgrid.operators.buckets import bucket_by_session, bucket_from_origin, expand_widths
 from tickgrid.operators.candles import deal_key
 from tickgrid.operators.filters import filter_session, priced
@@ -37,8 +37,8 @@ def close_state(
     The result keeps the struct in ``close_key`` so stored series can be merged with
     later deliveries; :func:`close_series` projects the price.
     """
-    kept = filter_session(priced(trades, ts=ts), time_from, time_to, ts=ts)
-    fanned = bucket_from_origin(expand_widths(kept, widths_ms), "width_ms", origin, ts=ts)
+    kept = filter_session(priced(trades, ts=ts), time_from, time_to, ts=ts).withColumn("_ms", epoch_millis(ts))
+    fanned = bucket_from_origin(expand_widths(kept, widths_ms), "width_ms", origin, ts=ts, ms="_ms")
     return fanned.groupBy("symbol", "width_ms", "bucket").agg(F.max(deal_key(ts)).alias("close_key"))
 
 
@@ -59,8 +59,8 @@ def daily_close_series(
     trades: DataFrame, width_ms: int, time_from: int = 1000, time_to: int = 1800, ts: str = "moment"
 ) -> DataFrame:
     """``symbol, trade_date, bucket, close`` with buckets restarting at each day's session start."""
-    kept = filter_session(priced(trades, ts=ts), time_from, time_to, ts=ts)
-    bucketed = bucket_by_session(kept, width_ms, time_from, ts=ts).withColumn("trade_date", F.to_date(ts))
+    kept = filter_session(priced(trades, ts=ts), time_from, time_to, ts=ts).withColumn("_ms", epoch_millis(ts))
+    bucketed = bucket_by_session(kept, width_ms, time_from, ts=ts, ms="_ms").withColumn("trade_date", F.to_date(ts))
     return bucketed.groupBy("symbol", "trade_date", "bucket").agg(
         F.max(deal_key(ts))["price"].alias("close"))
 
@@ -73,9 +73,9 @@ def with_position(
     ``order`` is an integer column that is unique within a key (a bucket number).
     """
     keys = list(keys)
-    d = df.withColumn("_chunk", floor_div(F.col(order), chunk))
+    d = _by_chunk(df, keys, order, chunk)
     local = d.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(order)))
-    counts = local.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    counts = d.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     joined = local.join(offsets, [*keys, "_chunk"])
@@ -96,9 +96,9 @@ def with_previous(
     """
     keys = list(keys)
     row = F.struct(F.col(order).alias("_o"), *[F.col(c).alias(c) for c in columns])
-    d = df.withColumn("_chunk", floor_div(F.col(order), chunk)).withColumn("_row", row)
+    d = _by_chunk(df, keys, order, chunk).withColumn("_row", row)
     d = d.withColumn("_prev", F.lag("_row").over(Window.partitionBy(*keys, "_chunk").orderBy(order)))
-    last = d.groupBy(*keys, "_chunk").agg(F.max("_row").alias("_last"))
+    last = _by_chunk(df, keys, order, chunk).groupBy(*keys, "_chunk").agg(F.max(row).alias("_last"))
     carry = last.select(*keys, "_chunk", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_carry"))
     joined = d.join(carry, [*keys, "_chunk"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
@@ -109,6 +109,15 @@ def with_previous(
     )
 
 
+def _by_chunk(df: DataFrame, keys: list[str], order: str, chunk: int) -> DataFrame:
+    """``df`` with its ``_chunk`` column, hash-partitioned by ``(keys, _chunk)``.
+
+    The window and the per-chunk summary both read this one shuffle (Spark reuses the
+    identical exchange), so the input is computed and shuffled once.
+    """
+    return df.withColumn("_chunk", floor_div(F.col(order), chunk)).repartition(*keys, "_chunk")
+
+
 def simple_return(price: str, previous: str) -> F.Column:
     """``(p − p_prev) / p_prev``; NULL when the previous price is zero or missing."""
     return F.try_divide(F.col(price) - F.col(previous), F.col(previous))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,9 +33,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and cut its lineage."""
+    """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
+
+    The rows are cached while the checkpoint is written, so they are computed once
+    rather than once for the action and again for the checkpoint files.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def materialize(df: DataFrame, folder: str) -> DataFrame:
