@@ -21,16 +21,22 @@ from tickgrid.session import checkpoint
 MAX_BROADCAST_PAIRS = 200_000
 
 
-def symbol_pairs(requested: DataFrame, group: str = "list_name", symbol: str = "symbol") -> DataFrame:
+def symbol_pairs(requested: DataFrame, group: str = "list_name", symbol: str = "symbol",
+                 blocks: int = 16) -> DataFrame:
     """Every unordered pair of distinct requested symbols once per group, ``sec1 < sec2``.
 
     Symbols are compared exactly (binary order); repeated entries count once, and
     symbols that never trade are paired all the same. Returns ``group, sec1, sec2``.
+    Within a group, symbols are hashed into ``blocks`` blocks and each symbol meets one
+    block at a time, so a long list is paired by many join groups, not one.
     """
     syms = requested.select(group, symbol).where(F.col(symbol).isNotNull()).distinct()
-    a = syms.select(F.col(group).alias(group), F.col(symbol).alias("sec1"))
-    b = syms.select(F.col(group).alias("_g2"), F.col(symbol).alias("sec2"))
-    return a.join(b, (F.col(group) == F.col("_g2")) & (F.col("sec1") < F.col("sec2"))).select(group, "sec1", "sec2")
+    right = syms.select(F.col(group).alias("_g"), F.col(symbol).alias("sec2"),
+                        F.pmod(F.xxhash64(symbol), F.lit(blocks)).alias("_blk"))
+    left = syms.select(F.col(group), F.col(symbol).alias("sec1"),
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("_lb"))
+    cond = (F.col(group).eqNullSafe(F.col("_g"))) & (F.col("_lb") == F.col("_blk")) & (F.col("sec1") < F.col("sec2"))
+    return left.join(right, cond).select(group, "sec1", "sec2")
 
 
 def _bounded(df: DataFrame, max_rows: int) -> DataFrame:

@@ -78,7 +78,7 @@ def with_position(
     counts = d.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, [*keys, "_chunk"])
+    joined = _join_on(local, offsets, [*keys, "_chunk"], "inner")
     return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name))
 
 
@@ -100,7 +100,7 @@ def with_previous(
     d = d.withColumn("_prev", F.lag("_row").over(Window.partitionBy(*keys, "_chunk").orderBy(order)))
     last = _by_chunk(df, keys, order, chunk).groupBy(*keys, "_chunk").agg(F.max(row).alias("_last"))
     carry = last.select(*keys, "_chunk", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_carry"))
-    joined = d.join(carry, [*keys, "_chunk"], "left")
+    joined = _join_on(d, carry, [*keys, "_chunk"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return joined.select(
         *df.columns,
@@ -109,6 +109,21 @@ def with_previous(
     )
 
 
+def _join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Join on null-safe equality of ``cols``, keeping the left side's columns.
+
+    Null-safe equality lets Spark infer no extra filter on one input only, so both
+    branches above a shared shuffle stay identical and the shuffle is reused.
+    """
+    r = right.select(*[F.col(c).alias("_r" + c) for c in cols],
+                     *[F.col(c) for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col("_r" + c))
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, how).drop(*["_r" + c for c in cols])
+
+
 def _by_chunk(df: DataFrame, keys: list[str], order: str, chunk: int) -> DataFrame:
     """``df`` with its ``_chunk`` column, hash-partitioned by ``(keys, _chunk)``.
 
