@@ -117,3 +117,17 @@ def test_correlation_lines_parse_back(spark):
             assert fields[3] == ""
         else:
             assert "E" not in fields[3] and math.isclose(float(fields[3]), want, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("chunk", [1, 4, 1 << 16])
+def test_chunked_following_matches_plain_order(spark, chunk):
+    rng = np.random.default_rng(9)
+    rows = [(f"K{k}", int(b), float(rng.normal())) for k in range(3)
+            for b in sorted(set(rng.integers(0, 60, 20).tolist()))]
+    df = spark.createDataFrame(rows, "key string, bucket long, v double")
+    got = {(r.key, r.bucket): list(r.next) for r in series.with_following(df, ["key"], "bucket", "v", 3, chunk=chunk).collect()}
+    for k in {r[0] for r in rows}:
+        seq = sorted((b, v) for kk, b, v in rows if kk == k)
+        for i, (b, _) in enumerate(seq):
+            want = [seq[i + s][1] if i + s < len(seq) else None for s in (1, 2, 3)]
+            assert got[(k, b)] == want

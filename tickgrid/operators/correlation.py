@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.functions.stats import pearson_columns
-from tickgrid.operators.series import simple_return, with_position, with_previous
+from tickgrid.operators.series import simple_return, with_following, with_previous
 from tickgrid.session import checkpoint
 
 # Largest pair table broadcast to the join with close series; larger ones shuffle.
@@ -157,22 +157,26 @@ def lagged_correlations(returns: DataFrame, pairs: DataFrame, widths_ms: Sequenc
                         shifts: Sequence[int] = (0, 1, 2)) -> DataFrame:
     """Correlation per pair, width and shift: ``r1[t]`` with ``r2[t + s]`` over the valid returns.
 
-    ``returns`` holds valid return pairs ``sec1, sec2, width_ms, bucket, r1, r2``; they
-    are numbered ``t = 1..N`` in bucket order and shifted by an equi-join on
-    ``t + s``. Returns ``sec1, sec2, width_ms, shift, n, correlation`` for every pair,
-    width and shift.
+    ``returns`` holds valid return pairs ``sec1, sec2, width_ms, bucket, r1, r2``,
+    indexed ``t = 1..N`` in bucket order; shift ``s`` pairs ``r1[t]`` with the ``r2`` of
+    the row ``s`` places later, read with the chunked following-rows operator. Returns
+    ``sec1, sec2, width_ms, shift, n, correlation`` for every pair, width and shift.
     """
     shifts = sorted({int(s) for s in shifts})
     if any(s < 0 for s in shifts):
         raise ValueError("shifts must be non-negative")
     keys = ["sec1", "sec2", "width_ms"]
-    numbered = with_position(returns, keys, "bucket", name="t")
-    left = numbered.select(*keys, "t", "r1").withColumn(
-        "shift", F.explode(F.array(*[F.lit(s) for s in shifts])))
-    left = left.withColumn("t2", F.col("t") + F.col("shift"))
-    right = numbered.select(*keys, F.col("t").alias("t2"), "r2")
-    joined = left.join(right, [*keys, "t2"])
-    stats = joined.groupBy(*keys, "shift").agg(*pearson_columns("r1", "r2"))
+    ahead = max(shifts)
+    base = returns.select(*keys, "bucket", "r1", "r2")
+    if ahead > 0:
+        base = with_following(base, keys, "bucket", "r2", ahead, name="_next")
+        later = F.array(F.col("r2"), *[F.get(F.col("_next"), k) for k in range(ahead)])
+    else:
+        later = F.array(F.col("r2"))
+    paired = base.select(*keys, "r1", F.explode(F.array(*[
+        F.struct(F.lit(s).alias("shift"), F.get(later, s).alias("r2s")) for s in shifts])).alias("_s"))
+    paired = paired.select(*keys, F.col("_s.shift").alias("shift"), "r1", F.col("_s.r2s").alias("r2s"))
+    stats = paired.groupBy(*keys, "shift").agg(*pearson_columns("r1", "r2s"))
     wanted = pairs_by_width(pairs.select("sec1", "sec2").distinct(), widths_ms)
     wanted = wanted.withColumn("shift", F.explode(F.array(*[F.lit(s) for s in shifts])))
     out = wanted.join(stats, [*keys, "shift"], "left")

@@ -109,6 +109,45 @@ def with_previous(
     )
 
 
+def with_following(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    column: str,
+    count: int,
+    name: str = "next",
+    chunk: int = CHUNK_BUCKETS,
+) -> DataFrame:
+    """Add ``name``: an array of ``column`` in the next ``count`` rows of the key, NULL past its end.
+
+    Within a chunk the values come from ``lead``; for the last rows of a chunk they come
+    from the first rows of the following chunks, gathered per chunk into a small summary.
+    Every non-empty chunk holds at least one row, so ``count`` following chunks suffice.
+    """
+    keys = list(keys)
+    if count < 1:
+        raise ValueError("count must be at least 1")
+    w = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    d = _by_chunk(df, keys, order, chunk)
+    d = d.select(
+        "*",
+        F.row_number().over(w).alias("_pos"),
+        F.count(F.lit(1)).over(Window.partitionBy(*keys, "_chunk")).alias("_cnt"),
+        F.array(*[F.lead(column, s).over(w) for s in range(1, count + 1)]).alias("_in"),
+    )
+    heads = (d.where(F.col("_pos") <= count).groupBy(*keys, "_chunk")
+             .agg(F.sort_array(F.collect_list(F.struct("_pos", F.col(column).alias("_v")))).alias("_h")))
+    ahead = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(1, count)
+    tails = heads.select(*keys, "_chunk", F.flatten(F.collect_list("_h").over(ahead)).alias("_t"))
+    joined = _join_on(d, tails, [*keys, "_chunk"], "left")
+    values = []
+    for s in range(1, count + 1):
+        past_end = F.col("_pos") + s - F.col("_cnt")
+        from_tail = F.get(F.col("_t"), (past_end - 1).cast("int"))["_v"]
+        values.append(F.when(past_end <= 0, F.get(F.col("_in"), s - 1)).otherwise(from_tail))
+    return joined.select(*df.columns, F.array(*values).alias(name))
+
+
 def _join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
     """Join on null-safe equality of ``cols``, keeping the left side's columns.
 
