@@ -116,3 +116,11 @@ def test_result_does_not_depend_on_partitioning(spark, odd_dir):
     a = candles.session_candles(deals, 3_600_000)
     b = candles.session_candles(deals.repartition(13, "deal_id").sortWithinPartitions(F.rand(7)), 3_600_000)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_anchors_agree_when_width_divides_a_day(spark, odd_dir):
+    deals = spark.read.parquet(os.path.join(odd_dir, "deals.parquet")).where("moment IS NOT NULL")
+    for width in (60_000, 900_000, 3_600_000):
+        s = buckets.bucket_by_session(deals, width, 1000).select("deal_id", "moment", F.col("start").alias("a"))
+        o = buckets.bucket_from_origin(deals, width, "2025-02-03 10:00:00").select("deal_id", "moment", F.col("start").alias("b"))
+        assert s.join(o, ["deal_id", "moment"]).where("a <> b").count() == 0

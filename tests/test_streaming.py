@@ -83,3 +83,24 @@ def test_ingest_is_exactly_once_across_reruns(spark, tmp_path):
     assert table.count() == 12
     assert table.select("file_path", "line_no").distinct().count() == 12
     assert {r.file_path for r in table.select("file_path").distinct().collect()} == {"d1/a.csv", "d2/b.csv"}
+
+
+def test_watermark_stream_finalises_each_candle_once_and_drops_stale_rows(spark, tmp_path):
+    t = dt.datetime(2025, 2, 3, 10, 0)
+    m = dt.timedelta(minutes=1)
+    first = [("A", t + 5 * m, 1, 10.0, t + 5 * m), ("A", t + 20 * m, 2, 12.0, t + 20 * m)]
+    second = [("A", t + 130 * m, 3, 13.0, t + 130 * m), ("B", t + 131 * m, 4, 7.0, t + 131 * m)]
+    third = [("A", t + 250 * m, 6, 14.0, t + 250 * m)]
+    stale = [("A", t + 30 * m, 5, 99.0, t + 260 * m)]          # its hour closed long before it arrived
+    land = tmp_path / "land"
+    # Spark drops rows behind the watermark of the batch before, so the stale row comes last.
+    for k, rows in enumerate((first, second, third, stale)):
+        _deals(spark, rows).coalesce(1).write.parquet(str(land / f"p{k}"))
+    q = sc.start_watermark_stream(spark, str(land / "*"), _deals(spark, first).schema, str(tmp_path / "out"),
+                                  str(tmp_path / "ck"), files_per_batch=1)
+    q.awaitTermination()
+    got = sorted((r.symbol, r.start.hour, r.open, r.high, r.low, r.close)
+                 for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    # 10:00 and 12:00 candles are final once the watermark passes their end; 14:00 is still open.
+    assert got == [("A", 10, 10.0, 12.0, 10.0, 12.0), ("A", 12, 13.0, 13.0, 13.0, 13.0),
+                   ("B", 12, 7.0, 7.0, 7.0, 7.0)]
