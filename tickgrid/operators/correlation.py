@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.functions.stats import pearson_columns
-from tickgrid.operators.series import simple_return, with_following, with_previous
+from tickgrid.operators.series import CHUNK_BUCKETS, simple_return, with_following, with_previous
 from tickgrid.session import checkpoint
 
 # Largest pair table broadcast to the join with close series; larger ones shuffle.
@@ -90,16 +90,16 @@ def align_common(closes: DataFrame, pairs: DataFrame | None = None,
 
 
 def pair_returns(aligned: DataFrame, series_keys: Sequence[str] = ("width_ms",), order: str = "bucket",
-                 keep_first: bool = False) -> DataFrame:
+                 keep_first: bool = False, chunk: int | None = CHUNK_BUCKETS) -> DataFrame:
     """Returns of both sides between consecutive common buckets of each pair's series.
 
     ``aligned`` has ``sec1, sec2, *series_keys, order, close1, close2``. A step whose
     denominator is zero on either side gets NULL returns and is dropped unless
     ``keep_first`` is set, which keeps every aligned row (first rows with NULLs), so a
-    following aggregate still sees each pair.
+    following aggregate still sees each pair. ``chunk`` is passed to ``with_previous``.
     """
     keys = ["sec1", "sec2", *series_keys]
-    prev = with_previous(aligned, keys, order, ["close1", "close2"])
+    prev = with_previous(aligned, keys, order, ["close1", "close2"], chunk=chunk)
     r1 = simple_return("close1", "prev_close1")
     r2 = simple_return("close2", "prev_close2")
     valid = r1.isNotNull() & r2.isNotNull()

@@ -88,13 +88,19 @@ def with_previous(
     order: str,
     columns: Sequence[str],
     prefix: str = "prev_",
-    chunk: int = CHUNK_BUCKETS,
+    chunk: int | None = CHUNK_BUCKETS,
 ) -> DataFrame:
     """Add ``prefix + c`` for ``order`` and each column: the values of the previous row of the key.
 
     The first row of a key gets NULLs. ``order`` is an integer column unique within a key.
+    ``chunk=None`` uses one plain window per key, for series whose length is bounded by
+    construction (such as the buckets of a single day).
     """
     keys = list(keys)
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy(order)
+        return df.select("*", F.lag(order).over(w).alias(prefix + order),
+                         *[F.lag(c).over(w).alias(prefix + c) for c in columns])
     row = F.struct(F.col(order).alias("_o"), *[F.col(c).alias(c) for c in columns])
     d = _by_chunk(df, keys, order, chunk).withColumn("_row", row)
     d = d.withColumn("_prev", F.lag("_row").over(Window.partitionBy(*keys, "_chunk").orderBy(order)))

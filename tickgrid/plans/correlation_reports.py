@@ -137,7 +137,8 @@ def daily_pair_correlation(spark: SparkSession, tables_dir: str, list_name: str
     pairs, trades = _requested(spark, tables_dir, list_name)
     closes = series.daily_close_series(trades, width_ms)
     aligned = corr.align_common(closes, pairs, keys=["trade_date", "bucket"])
-    rets = corr.pair_returns(aligned, ["trade_date"], keep_first=True)
+    # One pair's series on one day holds at most one row per bucket of that day's session.
+    rets = corr.pair_returns(aligned, ["trade_date"], keep_first=True, chunk=None)
     return corr.correlate(rets, ["sec1", "sec2", "trade_date"]).select(
         "sec1", "sec2", "trade_date", "n", "correlation")
 
