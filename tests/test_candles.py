@@ -124,3 +124,12 @@ def test_anchors_agree_when_width_divides_a_day(spark, odd_dir):
         s = buckets.bucket_by_session(deals, width, 1000).select("deal_id", "moment", F.col("start").alias("a"))
         o = buckets.bucket_from_origin(deals, width, "2025-02-03 10:00:00").select("deal_id", "moment", F.col("start").alias("b"))
         assert s.join(o, ["deal_id", "moment"]).where("a <> b").count() == 0
+
+
+def test_candle_lines_in_single_precision(spark):
+    from tickgrid.sources.result_files import candle_lines
+
+    df = spark.createDataFrame([("S", dt.datetime(2025, 2, 3, 10, 0), 0.35, 102.25, -0.04, 0.25)],
+                               "symbol string, start timestamp_ntz, open double, high double, low double, close double")
+    assert candle_lines(df).first().line == "S,20250203100000000,0.4,102.3,-0.0,0.3"
+    assert candle_lines(df, float32=True).first().line == "S,20250203100000000,0.3,102.3,-0.0,0.3"

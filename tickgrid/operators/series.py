@@ -55,6 +55,21 @@ def close_series(
     return state.select("symbol", "width_ms", "bucket", F.col("close_key.price").alias("close"))
 
 
+def closes_of(candles: DataFrame, symbol: str | None = None, width_ms: int | None = None) -> DataFrame:
+    """Project multi-width candles to ``symbol, width_ms, bucket, close``, optionally one symbol and width."""
+    cond = F.lit(True)
+    if symbol is not None:
+        cond = cond & (F.col("symbol") == symbol)
+    if width_ms is not None:
+        cond = cond & (F.col("width_ms") == int(width_ms))
+    return candles.where(cond).select("symbol", "width_ms", "bucket", "close")
+
+
+def order_series(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Sort each key's series in numeric ``order`` (a range-partitioned global sort, for output)."""
+    return df.orderBy(*keys, order)
+
+
 def daily_close_series(
     trades: DataFrame, width_ms: int, time_from: int = 1000, time_to: int = 1800, ts: str = "moment"
 ) -> DataFrame:
