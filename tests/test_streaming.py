@@ -54,15 +54,19 @@ def test_candle_stream_restart_and_late_split(spark, tmp_path):
     deals = _deals(spark, rows)
     deals.where("deal_id <= 3").coalesce(1).write.parquet(str(land / "p0"))
     args = (spark, str(land / "*"), deals.schema, str(tmp_path / "c"), str(tmp_path / "ck"))
-    sc.start_candle_stream(*args).awaitTermination()
+    sc.start_candle_stream(*args, changes_dir=str(tmp_path / "changes")).awaitTermination()
     deals.where("deal_id > 3").coalesce(1).write.parquet(str(land / "p1"))
-    sc.start_candle_stream(*args).awaitTermination()
-    sc.start_candle_stream(*args).awaitTermination()
+    sc.start_candle_stream(*args, changes_dir=str(tmp_path / "changes")).awaitTermination()
+    sc.start_candle_stream(*args, changes_dir=str(tmp_path / "changes")).awaitTermination()
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    assert sorted({r.batch_id for r in changes.collect()}) == [0, 1]
+    revised = changes.where("batch_id = 1 AND symbol = 'A' AND hour(start) = 10").dropDuplicates().collect()
+    assert [(r.open, r.high) for r in revised] == [(9.0, 30.0)]
     assert _cols(sc.read_candle_table(spark, str(tmp_path / "c"))) == _cols(candles.session_candles(deals, 3_600_000))
 
-    q = sc.start_late_split_stream(spark, str(land / "*"), deals.schema, str(tmp_path / "c2"),
-                                   str(tmp_path / "late"), str(tmp_path / "ck2"))
-    q.awaitTermination()
+    for q in sc.start_late_split_stream(spark, str(land / "*"), deals.schema, str(tmp_path / "c2"),
+                                        str(tmp_path / "late"), str(tmp_path / "ck2")):
+        q.awaitTermination()
     late = spark.read.parquet(str(tmp_path / "late"))
     assert sorted(r.deal_id for r in late.collect()) == [4, 5]
     on_time = _deals(spark, [r for r in rows if r[4] - r[1] <= dt.timedelta(minutes=10)])
@@ -104,3 +108,21 @@ def test_watermark_stream_finalises_each_candle_once_and_drops_stale_rows(spark,
     # 10:00 and 12:00 candles are final once the watermark passes their end; 14:00 is still open.
     assert got == [("A", 10, 10.0, 12.0, 10.0, 12.0), ("A", 12, 13.0, 13.0, 13.0, 13.0),
                    ("B", 12, 7.0, 7.0, 7.0, 7.0)]
+
+
+def test_state_table_appends_and_compacts_without_rewriting(spark, tmp_path):
+    import glob
+    import os
+
+    deals = _deals(spark, _rows())
+    table = str(tmp_path / "t")
+    sc.merge_candles(deals, table, 3_600_000)
+    before = set(glob.glob(os.path.join(table, "**", "*.parquet"), recursive=True))
+    sc.merge_candles(deals, table, 3_600_000)
+    after = set(glob.glob(os.path.join(table, "**", "*.parquet"), recursive=True))
+    assert before < after
+    from tickgrid.operators import candles as cdl
+    from tickgrid.streaming.state_table import compact
+    compact(spark, table, str(tmp_path / "c"), sc.KEYS, cdl.merge_state_aggs())
+    assert _cols(sc.read_candle_table(spark, str(tmp_path / "c"))) == _cols(sc.read_candle_table(spark, table))
+    assert spark.read.parquet(str(tmp_path / "c")).count() == sc.read_candle_table(spark, table).count()

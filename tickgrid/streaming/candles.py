@@ -1,10 +1,11 @@
 """Session candles kept current as deals arrive, in batches or as a stream.
 
 The candle table stores candle state (open and close keys, high, low) per symbol and
-bucket start, partitioned by trade date; see ``state_table``. Each arriving batch is
-folded into the partitions it touches, so late deals correct earlier candles and a
-replayed batch changes nothing. The streaming variants run the same merge in
-``foreachBatch``, with the stream's checkpoint recording which input is done.
+bucket start, partitioned by trade date; see ``state_table``. Each arriving batch
+appends the state of the candles it touches and reads merge them, so late deals
+correct earlier candles and a replayed batch changes nothing. The streaming variants
+append in ``foreachBatch``, with the stream's checkpoint recording which input is
+done; late rows go to a Parquet file sink, which commits each batch exactly once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from tickgrid.functions.timecols import epoch_micros, from_epoch_millis, hhmm_to
 from tickgrid.operators import candles as cdl
 from tickgrid.operators.buckets import validate_width
 from tickgrid.operators.filters import in_session, priced
-from tickgrid.streaming.state_table import merge_into
+from tickgrid.session import checkpoint
+from tickgrid.streaming.state_table import append_state, read_state
 
 KEYS = ["symbol", "start"]
 
@@ -32,14 +34,22 @@ def batch_state(trades: DataFrame, width_ms: int, time_from: int = 1000, time_to
 
 def merge_candles(trades: DataFrame, table_dir: str, width_ms: int, time_from: int = 1000,
                   time_to: int = 1800) -> DataFrame:
-    """Fold one batch of trades into the candle table; returns the touched candles' state."""
-    return merge_into(batch_state(trades, width_ms, time_from, time_to), table_dir, KEYS,
-                      cdl.merge_state_aggs())
+    """Fold one batch of trades into the candle table; returns the batch's own candle state."""
+    state = checkpoint(batch_state(trades, width_ms, time_from, time_to))
+    append_state(state, table_dir)
+    return state
 
 
-def read_candle_table(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_candle_table(spark: SparkSession, table_dir: str, where=None) -> DataFrame:
     """``symbol, start, open, high, low, close`` from a stored candle table."""
-    return cdl.finish(spark.read.parquet(table_dir), KEYS)
+    return cdl.finish(read_state(spark, table_dir, KEYS, cdl.merge_state_aggs(), where=where), KEYS)
+
+
+def revised_candles(spark: SparkSession, table_dir: str, touched: DataFrame) -> DataFrame:
+    """The current candles of the keys in ``touched`` (state rows of one batch)."""
+    dates = [r[0] for r in touched.select("trade_date").distinct().collect()]
+    current = read_state(spark, table_dir, KEYS, cdl.merge_state_aggs(), where=F.col("trade_date").isin(dates))
+    return cdl.finish(current.join(touched.select(*KEYS), KEYS, "left_semi"), KEYS)
 
 
 def upsert_by_arrival(trades: DataFrame, table_dir: str, width_ms: int, period: _dt.timedelta,
@@ -74,17 +84,17 @@ def start_candle_stream(spark: SparkSession, source_dir: str, schema, table_dir:
                         available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Stream deal files from ``source_dir`` into the candle table.
 
-    Each micro-batch is merged into the table; with ``changes_dir`` the revised
-    candles of each batch are also written under ``batch_id=N`` (replaced on replay).
+    Each micro-batch is appended to the table; with ``changes_dir`` the revised
+    candles of each batch are also appended under ``batch_id=N`` (a replayed batch
+    appends the same rows again, which readers drop as duplicates).
     """
     validate_width(width_ms)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_candles(batch, table_dir, width_ms, time_from, time_to)
+        touched = merge_candles(batch, table_dir, width_ms, time_from, time_to)
         if changes_dir:
-            out = cdl.finish(merged, KEYS).withColumn("batch_id", F.lit(batch_id))
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(changes_dir))
+            out = revised_candles(spark, table_dir, touched).withColumn("batch_id", F.lit(batch_id))
+            out.write.mode("append").partitionBy("batch_id").parquet(changes_dir)
 
     writer = _source(spark, source_dir, schema, files_per_batch).writeStream.foreachBatch(apply)
     writer = writer.option("checkpointLocation", checkpoint_dir)
@@ -100,25 +110,28 @@ def late_flag(max_delay_us: int, arrival: str = "recv_ts", ts: str = "moment"):
 def start_late_split_stream(spark: SparkSession, source_dir: str, schema, table_dir: str, late_dir: str,
                             checkpoint_dir: str, max_delay_us: int = 600_000_000, width_ms: int = 3_600_000,
                             time_from: int = 1000, time_to: int = 1800, files_per_batch: int = 1,
-                            available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                            available_now: bool = True, interval: str = "1 minute") -> list[StreamingQuery]:
     """Candles from on-time deals only; deals arriving too late go unchanged to ``late_dir``.
 
-    Late rows of micro-batch ``N`` are written under ``batch_id=N`` and replaced if the
-    batch is replayed, so the side table holds each late row once.
+    Two queries read the same source: one appends on-time candle state to the table,
+    the other writes late rows through a Parquet file sink, which commits each batch
+    exactly once. Returns both handles.
     """
     validate_width(width_ms)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_late", late_flag(max_delay_us))
-        late = flagged.where("_late").drop("_late").withColumn("batch_id", F.lit(batch_id))
-        (late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(late_dir))
-        merge_candles(flagged.where(~F.col("_late")).drop("_late"), table_dir, width_ms, time_from, time_to)
+        on_time = batch.where(~late_flag(max_delay_us))
+        merge_candles(on_time, table_dir, width_ms, time_from, time_to)
 
-    writer = _source(spark, source_dir, schema, files_per_batch).writeStream.foreachBatch(apply)
-    writer = writer.option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    src = _source(spark, source_dir, schema, files_per_batch)
+    candles_w = src.writeStream.foreachBatch(apply).option("checkpointLocation", f"{checkpoint_dir}/candles")
+    late_w = (src.where(late_flag(max_delay_us)).writeStream.format("parquet").option("path", late_dir)
+              .option("checkpointLocation", f"{checkpoint_dir}/late").outputMode("append"))
+    out = []
+    for w in (candles_w, late_w):
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
+        out.append(w.start())
+    return out
 
 
 def start_watermark_stream(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint_dir: str,

@@ -1,10 +1,11 @@
 """Return correlations of requested pairs kept current from a stream of deals.
 
-Each micro-batch folds its deals into a stored table of close state (the greatest
-``(moment, deal_id, price)`` per symbol, width and bucket), partitioned by the date
-of the bucket start, so a late deal revises the close of its own bucket. The
-correlation table is then recomputed from the stored closes of the requested symbols
-and replaced, which makes a replayed batch harmless.
+Each micro-batch appends its deals' close state (the greatest ``(moment, deal_id,
+price)`` per symbol, width and bucket) to a stored table partitioned by the date of
+the bucket start; reads merge it, so a late deal revises the close of its own bucket.
+The correlations are then recomputed from the merged closes of the requested symbols
+and appended to a result log under the batch id; the current result is the newest
+batch, and a replayed batch only appends identical rows.
 """
 
 from __future__ import annotations
@@ -22,29 +23,34 @@ from tickgrid.operators import series
 from tickgrid.operators.buckets import origin_millis, validate_widths
 from tickgrid.operators.filters import filter_symbols
 from tickgrid.session import checkpoint
-from tickgrid.streaming.state_table import merge_into
+from tickgrid.streaming.state_table import append_state, latest_batch, read_state
 
 KEYS = ["symbol", "width_ms", "bucket"]
 
 
 def merge_closes(trades: DataFrame, table_dir: str, widths_ms: Sequence[int], origin: _dt.datetime | str,
-                 time_from: int = 1000, time_to: int = 1800) -> DataFrame:
-    """Fold one batch of trades into the stored close table."""
+                 time_from: int = 1000, time_to: int = 1800) -> None:
+    """Append one batch's close state to the stored close table."""
     o = origin_millis(origin)
     state = series.close_state(trades, widths_ms, origin, time_from, time_to)
     state = state.withColumn(
         "trade_date", F.to_date(from_epoch_millis(F.lit(o) + F.col("bucket") * F.col("width_ms"))))
-    return merge_into(state, table_dir, KEYS, [F.max("close_key").alias("close_key")])
+    append_state(state, table_dir)
 
 
 def correlations_from_table(spark: SparkSession, table_dir: str, pairs: DataFrame,
                             widths_ms: Sequence[int]) -> DataFrame:
     """Pair correlations from a stored close table."""
-    closes = spark.read.parquet(table_dir).select("symbol", "width_ms", "bucket",
-                                                  F.col("close_key.price").alias("close"))
+    merged = read_state(spark, table_dir, KEYS, [F.max("close_key").alias("close_key")])
+    closes = merged.select("symbol", "width_ms", "bucket", F.col("close_key.price").alias("close"))
     return corr.pair_correlations(closes, pairs, widths_ms)
 
 
+def read_current_correlations(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The correlations after the newest batch: ``sec1, sec2, width_ms, n, correlation``."""
+    return latest_batch(spark, result_dir).select("sec1", "sec2", "width_ms", "n", "correlation")
+
+
 def start_pair_correlation_stream(spark: SparkSession, source_dir: str, schema, requested: DataFrame,
                                   close_dir: str, result_dir: str, checkpoint_dir: str,
                                   widths_ms: Sequence[int], origin: _dt.datetime | str,
@@ -53,8 +59,9 @@ def start_pair_correlation_stream(spark: SparkSession, source_dir: str, schema,
     """Stream deal files into the close table and keep ``result_dir`` current.
 
     ``requested`` holds the requested symbols in its first column; they are paired
-    ``sec1 < sec2`` and compared exactly. ``result_dir`` holds the latest
-    ``sec1, sec2, width_ms, n, correlation`` rows, replaced after every batch.
+    ``sec1 < sec2`` and compared exactly. ``result_dir`` receives the
+    ``sec1, sec2, width_ms, n, correlation`` rows after every batch under ``batch_id``;
+    :func:`read_current_correlations` reads the newest.
     """
     widths = validate_widths(widths_ms)
     syms = requested.select(F.col(requested.columns[0]).alias("symbol"))
@@ -62,8 +69,8 @@ def start_pair_correlation_stream(spark: SparkSession, source_dir: str, schema,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_closes(filter_symbols(batch, syms), close_dir, widths, origin, time_from, time_to)
-        result = checkpoint(correlations_from_table(spark, close_dir, pairs, widths))
-        result.write.mode("overwrite").parquet(result_dir)
+        result = correlations_from_table(spark, close_dir, pairs, widths).withColumn("batch_id", F.lit(batch_id))
+        result.write.mode("append").partitionBy("batch_id").parquet(result_dir)
 
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     writer = src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)

@@ -1,11 +1,12 @@
-"""Stored tables of mergeable state, updated in place one batch at a time.
+"""Stored tables of mergeable state, grown by appending one batch at a time.
 
 A state table holds rows whose columns merge by ``min``/``max`` (candle state, close
-state). It is Parquet partitioned by a date column. Merging a batch reads only the
-partitions the batch touches, folds the batch into them, and rewrites just those
-partitions with dynamic partition overwrite. Because every merge is a ``min`` or
-``max``, merging the same batch again changes nothing, so a batch replayed after a
-stop, or delivered twice by a stream, is harmless.
+state), as Parquet partitioned by a date column. A batch is folded in by appending
+its own state rows for the keys it touches; reading merges the rows of each key.
+Because every merge is a ``min`` or ``max``, appending the same batch again (a batch
+replayed after a stop, or delivered twice by a stream) changes nothing that is read,
+and nothing stored is ever rewritten or removed. :func:`compact` writes a merged copy
+to a new folder when the appended rows grow long.
 """
 
 from __future__ import annotations
@@ -15,8 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgrid.session import checkpoint
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (any Hadoop-supported scheme)."""
@@ -25,22 +24,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def merge_into(batch: DataFrame, table_dir: str, keys: Sequence[str], merges: Sequence[Column],
-               partition: str = "trade_date") -> DataFrame:
-    """Fold ``batch`` (state rows with ``keys`` and ``partition``) into the table at ``table_dir``.
-
-    Returns the merged rows of the touched partitions, as written.
-    """
-    spark = batch.sparkSession
-    staged = checkpoint(batch)
-    touched = [r[0] for r in staged.select(partition).distinct().collect()]
-    if not touched:
-        return staged
-    rows = staged
-    if path_exists(spark, table_dir):
-        existing = spark.read.parquet(table_dir).where(F.col(partition).isin(touched))
-        rows = existing.unionByName(staged)
-    merged = checkpoint(rows.groupBy(*keys, partition).agg(*merges))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(table_dir))
-    return merged
+def append_state(batch: DataFrame, table_dir: str, partition: str = "trade_date") -> None:
+    """Append one batch's state rows (with the ``partition`` column) to the table."""
+    batch.write.mode("append").partitionBy(partition).parquet(table_dir)
+
+
+def read_state(spark: SparkSession, table_dir: str, keys: Sequence[str], merges: Sequence[Column],
+               partition: str = "trade_date", where: Column | None = None) -> DataFrame:
+    """The merged state: one row per key. ``where`` may prune partitions before merging."""
+    rows = spark.read.parquet(table_dir)
+    if where is not None:
+        rows = rows.where(where)
+    return rows.groupBy(*keys, partition).agg(*merges)
+
+
+def compact(spark: SparkSession, table_dir: str, out_dir: str, keys: Sequence[str], merges: Sequence[Column],
+            partition: str = "trade_date") -> None:
+    """Write the merged state of ``table_dir`` as a new table at ``out_dir`` (which must not exist)."""
+    merged = read_state(spark, table_dir, keys, merges, partition)
+    merged.write.mode("errorifexists").partitionBy(partition).parquet(out_dir)
+
+
+def latest_batch(spark: SparkSession, log_dir: str, batch_col: str = "batch_id") -> DataFrame:
+    """Rows of the newest batch in an append-only log, with replayed copies removed."""
+    log = spark.read.parquet(log_dir)
+    newest = log.agg(F.max(batch_col)).first()[0]
+    return log.where(F.col(batch_col) == newest).drop(batch_col).dropDuplicates()
