@@ -156,7 +156,7 @@ def watchlist_correlations(spark: SparkSession, tables_dir: str,
 # Reference SQL (DuckDB dialect, tables registered as views under their names). Tests run
 # each statement next to the Spark report of the same name and compare the rows.
 
-def _closes_sql(widths: str, session: tuple[int, int] = (36000000, 64800000), symbols: str = "TRUE") -> str:
+def closes_sql(widths: str, session: tuple[int, int] = (36000000, 64800000), symbols: str = "TRUE") -> str:
     lo, hi = session
     return f"""
 SELECT symbol, width_ms, floor((epoch_ms(moment) - 1738576800000) / width_ms)::BIGINT AS bucket,
@@ -194,16 +194,16 @@ FROM p, (SELECT unnest([{widths}])::BIGINT AS width_ms) w
 LEFT JOIN st ON st.sec1 = p.sec1 AND st.sec2 = p.sec2 AND st.width_ms = w.width_ms"""
 
 
-CLOSE_SERIES_SQL = _closes_sql("60000, 300000")
+CLOSE_SERIES_SQL = closes_sql("60000, 300000")
 
 ORDERED_CLOSE_SERIES_SQL = f"""
 SELECT symbol, bucket, row_number() OVER (PARTITION BY symbol ORDER BY bucket) AS seq, close
-FROM ({_closes_sql("300000")})"""
+FROM ({closes_sql("300000")})"""
 
 CLOSE_RETURNS_SQL = f"""
 SELECT symbol, bucket, prev_bucket, CASE WHEN prev_close <> 0 THEN (close - prev_close) / prev_close END AS ret
 FROM (SELECT *, lag(bucket) OVER w AS prev_bucket, lag(close) OVER w AS prev_close
-      FROM ({_closes_sql("300000")}) WINDOW w AS (PARTITION BY symbol ORDER BY bucket))
+      FROM ({closes_sql("300000")}) WINDOW w AS (PARTITION BY symbol ORDER BY bucket))
 WHERE prev_bucket IS NOT NULL"""
 
 SYMBOL_PAIRS_SQL = _pairs_sql("TRUE")
@@ -211,7 +211,7 @@ SYMBOL_PAIRS_SQL = _pairs_sql("TRUE")
 _FRONT = "symbol IN (SELECT symbol FROM watchlists WHERE list_name = 'front')"
 
 OUTER_ALIGNED_CLOSES_SQL = f"""
-WITH c AS ({_closes_sql("300000", symbols=_FRONT)}), p AS ({_pairs_sql("a.list_name = 'front'")}),
+WITH c AS ({closes_sql("300000", symbols=_FRONT)}), p AS ({_pairs_sql("a.list_name = 'front'")}),
 l AS (SELECT p.sec1, p.sec2, c.bucket, c.close FROM p JOIN c ON c.symbol = p.sec1),
 r AS (SELECT p.sec1, p.sec2, c.bucket, c.close FROM p JOIN c ON c.symbol = p.sec2)
 SELECT coalesce(l.sec1, r.sec1) AS sec1, coalesce(l.sec2, r.sec2) AS sec2, coalesce(l.bucket, r.bucket) AS bucket,
@@ -219,7 +219,7 @@ SELECT coalesce(l.sec1, r.sec1) AS sec1, coalesce(l.sec2, r.sec2) AS sec2, coale
 FROM l FULL JOIN r ON l.sec1 = r.sec1 AND l.sec2 = r.sec2 AND l.bucket = r.bucket"""
 
 COMMON_ALIGNED_CLOSES_SQL = f"""
-WITH c AS ({_closes_sql("300000", symbols=_FRONT)}), p AS ({_pairs_sql("a.list_name = 'front'")})
+WITH c AS ({closes_sql("300000", symbols=_FRONT)}), p AS ({_pairs_sql("a.list_name = 'front'")})
 SELECT p.sec1, p.sec2, a.bucket, a.close AS close1, b.close AS close2
 FROM p JOIN c a ON a.symbol = p.sec1 JOIN c b ON b.symbol = p.sec2 AND b.bucket = a.bucket"""
 
@@ -233,10 +233,10 @@ WHERE p1 IS NOT NULL AND p1 <> 0 AND p2 <> 0"""
 ALL_PAIRS_CORRELATION_SQL = _correlation_sql(
     "SELECT DISTINCT a.symbol AS sec1, b.symbol AS sec2 FROM (SELECT DISTINCT symbol FROM c) a "
     "JOIN (SELECT DISTINCT symbol FROM c) b ON a.symbol < b.symbol",
-    _closes_sql("60000, 300000"), "60000, 300000")
+    closes_sql("60000, 300000"), "60000, 300000")
 
 WATCHLIST_CORRELATIONS_SQL = _correlation_sql(
-    _pairs_sql("TRUE"), _closes_sql("60000, 300000"), "60000, 300000",
+    _pairs_sql("TRUE"), closes_sql("60000, 300000"), "60000, 300000",
     keys="p.list_name, p.sec1, p.sec2, w.width_ms")
 
 STRONGEST_PAIRS_SQL = f"""
@@ -246,7 +246,7 @@ SELECT width_ms, rank::INTEGER AS rank, sec1, sec2, n, correlation FROM (
 WHERE rank <= 10"""
 
 LAGGED_CORRELATIONS_SQL = f"""
-WITH c AS ({_closes_sql("60000, 300000", symbols=_FRONT)}),
+WITH c AS ({closes_sql("60000, 300000", symbols=_FRONT)}),
 p AS ({_pairs_sql("a.list_name = 'front'")}),
 al AS (SELECT p.sec1, p.sec2, a.width_ms, a.bucket, a.close AS c1, b.close AS c2
        FROM p JOIN c a ON a.symbol = p.sec1 JOIN c b ON b.symbol = p.sec2 AND b.width_ms = a.width_ms

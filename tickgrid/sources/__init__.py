@@ -1,0 +1 @@
+"""Readers and writers: raw trade files, stored matrices and job result files."""

@@ -1,0 +1 @@
+"""Incremental and streaming jobs: append-only state tables, late splits, watermarks, file ingest."""
