@@ -133,3 +133,9 @@ def test_candle_lines_in_single_precision(spark):
                                "symbol string, start timestamp_ntz, open double, high double, low double, close double")
     assert candle_lines(df).first().line == "S,20250203100000000,0.4,102.3,-0.0,0.3"
     assert candle_lines(df, float32=True).first().line == "S,20250203100000000,0.3,102.3,-0.0,0.3"
+
+
+def test_no_trade_in_filters_gives_empty_result_with_schema(spark):
+    t = _trades(spark, [("A", "20250203090000000000", 1, 1.0)])
+    out = candles.session_candles(t, 3_600_000)
+    assert out.columns == ["symbol", "start", "open", "high", "low", "close"] and out.count() == 0
