@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tickgrid.functions.stats import pearson_columns
 from tickgrid.operators.series import CHUNK_BUCKETS, simple_return, with_following, with_previous
-from tickgrid.session import checkpoint
 
 # Largest pair table broadcast to the join with close series; larger ones shuffle.
 MAX_BROADCAST_PAIRS = 200_000
