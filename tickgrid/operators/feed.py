@@ -13,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickgrid.session import checkpoint
+
+# Most small groups sent to every task for the exact-count pass; more are joined by shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def dedup_deliveries(deals: DataFrame, arrival: str = "recv_ts") -> DataFrame:
     """One row per distinct record (all columns but ``arrival``) with its earliest arrival.
@@ -60,12 +65,16 @@ def approx_distinct(df: DataFrame, key: str, value: str, name: str, rsd: float =
                     exact_below: int = 100) -> DataFrame:
     """Approximate distinct count of ``value`` per ``key`` in column ``name``, exact for small groups.
 
-    A HyperLogLog++ sketch estimates every group. Groups whose estimate is under four
-    times ``exact_below`` are counted exactly in a second, bounded pass, so any group
-    with fewer than ``exact_below`` distinct values gets its exact count.
+    A HyperLogLog++ sketch estimates every group (one pass, materialised: one row per
+    group). Groups whose estimate is under four times ``exact_below`` are counted
+    exactly in a second pass that keeps only their rows through a size-checked
+    broadcast semi-join, so any group with fewer than ``exact_below`` distinct values
+    gets its exact count and large groups are never shuffled for it.
     """
-    est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    est = checkpoint(df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est")))
     small = est.where(F.col("_est") < 4 * exact_below).select(key)
+    if small.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
+        small = F.broadcast(small)
     exact = df.join(small, key, "left_semi").groupBy(key).agg(F.count_distinct(value).alias("_exact"))
     out = est.join(exact, key, "left")
     return out.select(key, F.coalesce("_exact", "_est").cast("long").alias(name))
