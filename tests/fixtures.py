@@ -22,7 +22,7 @@ B_CSV = """#PRICE_DEAL,ID_DEAL,SYMBOL,MOMENT
 -1.00,12,AAAB,20110111100040000
 """
 
-FX1_LINES = [
+GOLDEN_CANDLE_LINES = [
     "AAA,20110111100000000,100.0,103.0,99.5,102.3",
     "AAA,20110111100500000,104.0,104.0,104.0,104.0",
     "AAA,20110111180000000,105.0,105.0,105.0,105.0",
@@ -31,15 +31,15 @@ FX1_LINES = [
 ]
 
 # Closes per bucket for three symbols at one width; None means no candle.
-FX3_CLOSES = {
+THREE_SYMBOL_CLOSES = {
     "X": {1: 100.0, 2: 110.0, 3: 500.0, 9: 99.0, 10: 108.9, 11: 98.01},
     "Y": {1: 50.0, 2: 60.0, 4: 7.0, 9: 48.0, 10: 48.0, 11: 48.0},
     "Z": {1: 10.0, 2: 10.0, 9: 10.0, 10: 10.0, 11: 10.0},
 }
 
-FX4_A = [(0, 0, 1.0), (0, 1, 2.0), (1, 1, 3.0), (2, 0, 0.0001)]
-FX4_B = [(0, 0, 2.0), (0, 1, 1.0), (1, 0, -1.0), (1, 2, 0.5)]
-FX4_C_LINES = {"C\t0\t1\t1.000", "C\t0\t2\t1.000", "C\t1\t0\t-3.000", "C\t1\t2\t1.500",
+SMALL_A = [(0, 0, 1.0), (0, 1, 2.0), (1, 1, 3.0), (2, 0, 0.0001)]
+SMALL_B = [(0, 0, 2.0), (0, 1, 1.0), (1, 0, -1.0), (1, 2, 0.5)]
+SMALL_PRODUCT_LINES = {"C\t0\t1\t1.000", "C\t0\t2\t1.000", "C\t1\t0\t-3.000", "C\t1\t2\t1.500",
                "C\t2\t0\t0.000", "C\t2\t1\t0.000"}
 
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import A_CSV, B_CSV, FX1_LINES, write_files
+from fixtures import A_CSV, B_CSV, GOLDEN_CANDLE_LINES, write_files
 from tickgrid.operators import buckets, candles
 from tickgrid.plans import jobs
 from tickgrid.sources import trade_files as tf
@@ -33,7 +33,7 @@ def _written_lines(out):
 
 def test_candle_job_writes_golden_lines(spark, tmp_path):
     result, out = _run_candle_job(spark, tmp_path)
-    assert _written_lines(out) == FX1_LINES
+    assert _written_lines(out) == GOLDEN_CANDLE_LINES
     assert result.count() == 5
     # No empty files: every written part holds at least one line.
     for part in glob.glob(os.path.join(out, "symbol=*", "part-*")):
@@ -42,7 +42,7 @@ def test_candle_job_writes_golden_lines(spark, tmp_path):
 
 def test_candle_job_pattern_matches_whole_symbol(spark, tmp_path):
     _, out = _run_candle_job(spark, tmp_path, pattern="AAA")
-    assert _written_lines(out) == FX1_LINES[:4]
+    assert _written_lines(out) == GOLDEN_CANDLE_LINES[:4]
 
 
 def _trades(spark, rows):

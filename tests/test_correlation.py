@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import FX3_CLOSES
+from fixtures import THREE_SYMBOL_CLOSES
 from tickgrid.operators import correlation as corr
 from tickgrid.operators import series
 from tickgrid.sources.result_files import correlation_lines
 
 
 def _closes(spark):
-    rows = [(s, 1, b, c) for s, series_ in FX3_CLOSES.items() for b, c in series_.items()]
+    rows = [(s, 1, b, c) for s, series_ in THREE_SYMBOL_CLOSES.items() for b, c in series_.items()]
     return spark.createDataFrame(rows, "symbol string, width_ms long, bucket long, close double")
 
 
