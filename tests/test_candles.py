@@ -46,6 +46,7 @@ def test_candle_job_pattern_matches_whole_symbol(spark, tmp_path):
 
 
 def _trades(spark, rows):
+    """Typed trades from made-up ``(symbol, 20-digit moment, deal id, price)`` rows."""
     return spark.createDataFrame(
         [(s, dt.datetime.strptime(m, "%Y%m%d%H%M%S%f"), i, p) for s, m, i, p in rows],
         "symbol string, moment timestamp_ntz, deal_id long, price double")

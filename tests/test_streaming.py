@@ -15,6 +15,7 @@ def _deals(spark, rows):
 
 
 def _rows():
+    # Made-up deals for the test.
     t = dt.datetime(2025, 2, 3, 10, 0)
     m = dt.timedelta(minutes=1)
     return [
