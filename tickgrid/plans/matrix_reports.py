@@ -69,11 +69,13 @@ def matrix_product_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def sparse_matmul(spark: SparkSession, tables_dir: str, left: str = "exposures", right: str = "loadings") -> DataFrame:
-    """Sparse product of two validated operands, zero cells dropped."""
+def sparse_matmul(spark: SparkSession, tables_dir: str, left: str = "exposures", right: str = "loadings",
+                  salt: int = 8) -> DataFrame:
+    """Sparse product of two validated operands, zero cells dropped; hot inner indexes are salted."""
     cells, sizes = _cells(spark, tables_dir)
     conforming_shapes(sizes, left, right)
-    return mx.matmul(mf.validated_cells(cells, sizes, left, "A"), mf.validated_cells(cells, sizes, right, "B"))
+    return mx.matmul(mf.validated_cells(cells, sizes, left, "A"), mf.validated_cells(cells, sizes, right, "B"),
+                     salt=salt)
 
 
 def block_matmul(spark: SparkSession, tables_dir: str, left: str = "basis", right: str = "mixer",
