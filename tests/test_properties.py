@@ -5,6 +5,7 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tickgrid.operators import candles, correlation as corr
 
@@ -80,3 +81,55 @@ def test_pair_correlation_matches_brute_force(spark, x, y, z):
             assert got[(a, b)][1] is None
         else:
             assert math.isclose(got[(a, b)][1], c, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def _py_decode(line):
+    """Plain-Python decoding at the default positions: (reason, symbol, ts, id, price)."""
+    import re
+
+    text = line[:-1] if line.endswith("\r") else line
+    f = text.split(",")
+    if len(f) <= 4:
+        return ("missing_field",)
+    m, i, p = f[2], f[3].strip(" "), f[4].strip(" ")
+    ts = None
+    if re.fullmatch(r"[0-9]{17}", m) and int(m[12:14]) <= 59:
+        try:
+            ts = dt.datetime(int(m[0:4]), int(m[4:6]), int(m[6:8]), int(m[8:10]), int(m[10:12]), int(m[12:14]),
+                             int(m[14:17]) * 1000)
+        except ValueError:
+            ts = None
+    if ts is None:
+        return ("bad_moment",)
+    if not re.fullmatch(r"[+-]?[0-9]+", i) or not -2**63 <= int(i) < 2**63:
+        return ("bad_id",)
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", p) or not math.isfinite(float(p)):
+        return ("bad_price",)
+    return (None, f[0], ts, int(i), float(p))
+
+
+moment_text = st.one_of(
+    st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2030, 12, 31)).map(
+        lambda d: d.strftime("%Y%m%d%H%M%S") + f"{d.microsecond // 1000:03d}"),
+    st.sampled_from(["junk", "2025020310000000", "20251303100000000", "20250203250000000",
+                     "20250203100060000", "2025-02-03100000", ""]),
+)
+field = st.sampled_from(["1", " 2 ", "-3", "x", "", "99999999999999999999", "1.5", " 2.25 ", "1e3", "NaN", ".5", "7."])
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["AB", "ab ", ""]), moment_text, field, field, st.booleans(),
+                          st.integers(min_value=2, max_value=7)), min_size=1, max_size=12))
+def test_fixed_position_decoding_matches_python(spark, specs):
+    from tickgrid.sources import trade_files as tf
+
+    lines = []
+    for sym, mom, did, price, cr, width in specs:
+        fields = [sym, "F", mom, did, price, "1", "0", "B"][:width]
+        lines.append(",".join(fields) + ("\r" if cr else ""))
+    # Made-up raw lines for the test, with deliberately malformed fields.
+    df = spark.createDataFrame([("f.csv", k + 1, ln) for k, ln in enumerate(lines)],
+                               "file_path string, line_no long, line string")
+    got = {r.line_no: (r.reason, r.symbol, r.ts, r.deal_id, r.price) if r.reason is None else (r.reason,)
+           for r in tf.decode(df, {k: F.lit(v) for k, v in tf.DEFAULT_POSITIONS.items()}).collect()}
+    assert got == {k + 1: _py_decode(ln) for k, ln in enumerate(lines)}
