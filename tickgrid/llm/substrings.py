@@ -9,6 +9,7 @@ the second pass, and loses none.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,7 +50,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def repeated_cells(texts: DataFrame, window: int = WINDOW_WORDS, rows: int = SKETCH_ROWS, bits: int = SKETCH_BITS) -> DataFrame:
-    """The merged sketch: for each ``slice``, a bit for each cell that more than one document fills."""
+    """The merged sketch: for each ``slice``, a compressed bit for each cell that more than one document fills."""
     per_row = max(0, bits - SLICE_BITS)
     width = min(bits, SLICE_BITS)
 
@@ -80,7 +81,7 @@ def repeated_cells(texts: DataFrame, window: int = WINDOW_WORDS, rows: int = SKE
         current, counts = None, np.zeros(1 << width, np.int64)
 
         def full() -> pd.DataFrame:
-            return pd.DataFrame({"slice": [current], "bits": [np.packbits(counts > 1, bitorder="little").tobytes()]})
+            return pd.DataFrame({"slice": [current], "bits": [zlib.compress(np.packbits(counts > 1, bitorder="little").tobytes(), 1)]})
 
         for batch in batches:
             for number, parts in batch.groupby("slice")["cells"]:
@@ -103,7 +104,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """``doc``, ``key`` and the starting ``positions`` of windows that a document with a smaller id holds too."""
     texts = keyed_texts(docs, id_column, text_column)
     per_row, width = max(0, bits - SLICE_BITS), min(bits, SLICE_BITS)
-    # Its size is fixed: a bit for each cell of the sketch.
+    # A bit for each cell of the sketch bounds its size, whatever the corpus.
     sketch = {r["slice"]: bytes(r["bits"]) for r in repeated_cells(texts, window, rows, bits).toLocalIterator()}
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
@@ -111,7 +112,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         hashed = WordHashes()
         seen = np.zeros((rows << per_row, max(1, (1 << width) // 8)), np.uint8)
         for number, part in shared.value.items():
-            seen[number] = np.frombuffer(part, np.uint8)
+            seen[number] = np.frombuffer(zlib.decompress(part), np.uint8)
         seen = seen.reshape(rows, -1)
 
         def find(text: bytes):
