@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgrid.llm.texts import WordHashes, covered, documents, free_names, labelled_sample, utf8, window_hashes
+from tickgrid.llm.texts import covered, documents, free_names, labelled_sample, utf8, window_hashes, word_hashes
 from tickgrid.session import table
 
 #: Bytes in a run, and cells, as a power of two, that runs are hashed into.
@@ -70,7 +70,7 @@ def log_ratios(trusted: DataFrame, corpus: DataFrame) -> np.ndarray:
     return np.log(shares[0] / shares[1]).astype(np.float32)
 
 
-def basic_counts(text: bytes, hashed: WordHashes) -> tuple[int, int, int, int, int]:
+def basic_counts(text: bytes) -> tuple[int, int, int, int, int]:
     """Words, their characters, symbols, repeated lines, and words in windows that come again."""
     words = text.split()
     data = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
@@ -78,7 +78,7 @@ def basic_counts(text: bytes, hashed: WordHashes) -> tuple[int, int, int, int, i
     lines = [s for s in text.split(b"\n") if s.strip()]
     repeated = 0
     if len(words) > REPEAT_WORDS:
-        hashes = window_hashes(hashed(words), REPEAT_WORDS)
+        hashes = window_hashes(word_hashes(text), REPEAT_WORDS)
         order = np.argsort(hashes, kind="stable")
         same = hashes[order[1:]] == hashes[order[:-1]]
         if same.any():
@@ -101,12 +101,12 @@ def with_quality_rules(docs: DataFrame, ratios: np.ndarray, text_column: str = "
 
     @F.pandas_udf(", ".join(f"{n} bigint" for n in names) + ", log_ratio double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashed, table_ = WordHashes(), shared.value
+        table_ = shared.value
         for texts in batches:
             rows = []
             for text in texts:
                 cells = grams(text)
-                rows.append((*basic_counts(text, hashed), float(table_[cells].mean(dtype=np.float64)) if len(cells) else 0.0))
+                rows.append((*basic_counts(text), float(table_[cells].mean(dtype=np.float64)) if len(cells) else 0.0))
             yield pd.DataFrame(rows, columns=[*names, "log_ratio"])
 
     docs = docs.drop(*names, "log_ratio", "base_failed", "kept")

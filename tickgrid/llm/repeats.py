@@ -40,7 +40,7 @@ def places(texts: DataFrame, make_finder: Callable[[], Callable], within: bool)
     """A row for each window that could occur elsewhere.
 
     ``make_finder()`` gives, once per task, a function from a text to the two hashes and the
-    positions of its windows. Settled places have ``high`` -1 and a ``low`` of their own,
+    positions of its windows. Settled places have ``high`` -1 and their document as ``low``,
     so that they spread out. ``within``: an earlier place in the same document counts too.
     """
 
@@ -55,15 +55,19 @@ def places(texts: DataFrame, make_finder: Callable[[], Callable], within: bool)
             doc = np.repeat(batch["doc"].to_numpy(np.int64), sizes)
             # Masked again, as the bits above the position are what the key fills.
             place = np.repeat(batch["key"].to_numpy(np.int64) & 0xFFFFFFFF, sizes) << POSITION_BITS | at
-            order = np.lexsort((place, doc, low))
-            low, high, doc, place = low[order].view(np.int64), high[order].astype(np.int32), doc[order], place[order]
-            first = np.concatenate([[True], (low[1:] != low[:-1]) | (high[1:] != high[:-1])])
-            at_first = np.maximum.accumulate(np.where(first, np.arange(len(low)), 0))
-            later = doc > doc[at_first]
+            order = np.lexsort((place, doc, high, low))
+            new = (np.diff(low[order], prepend=low[:1]) != 0) | (np.diff(high[order], prepend=high[:1]) != 0)
+            new[0] = True
+            first = np.empty(len(order), np.int64)
+            first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+            later = doc > doc[first]
             if within:
-                later |= place > place[at_first]
-            low = np.where(later, place * 0x9E3779B1 ^ doc, low)
-            yield pd.DataFrame({"low": low, "high": np.where(later, -1, high).astype(np.int32), "doc": doc, "place": place})
+                later |= place > place[first]
+            # In the order of the texts, rows of one document lie together and shrink well.
+            yield pd.DataFrame({
+                "low": np.where(later, doc, low.view(np.int64)), "high": np.where(later, -1, high.astype(np.int32)).astype(np.int32),
+                "doc": doc, "place": place,
+            })
 
     return texts.mapInPandas(rows, _PLACES)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.llm.repeats import keyed_texts, later_positions, places, with_positions
-from tickgrid.llm.texts import WordHashes, concatenated, covered, documents, free_names, utf8, window_hashes
+from tickgrid.llm.texts import concatenated, covered, documents, free_names, utf8, window_hashes, word_hashes
 
 WINDOW_WORDS = 13
 #: Rows of the sketch, and cells in each as a power of two. The second pass holds a bit for each cell.
@@ -55,7 +55,7 @@ def repeated_cells(texts: DataFrame, window: int = WINDOW_WORDS, rows: int = SKE
     width = min(bits, SLICE_BITS)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashed, held, size = WordHashes(), [], 0
+        held, size = [], 0
 
         def slices() -> pd.DataFrame:
             hashes, out = concatenated(held, np.uint64), []
@@ -70,7 +70,7 @@ def repeated_cells(texts: DataFrame, window: int = WINDOW_WORDS, rows: int = SKE
 
         for batch in batches:
             for text in batch["text"]:
-                held.append(np.unique(window_hashes(hashed(text.split()), window)))
+                held.append(np.unique(window_hashes(word_hashes(text), window)))
                 size += len(held[-1])
                 if size > FLUSH:
                     yield slices()
@@ -109,14 +109,13 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
     def finder():
-        hashed = WordHashes()
         seen = np.zeros((rows << per_row, max(1, (1 << width) // 8)), np.uint8)
         for number, part in shared.value.items():
             seen[number] = np.frombuffer(zlib.decompress(part), np.uint8)
         seen = seen.reshape(rows, -1)
 
         def find(text: bytes):
-            words = hashed(text.split())
+            words = word_hashes(text)
             hashes = window_hashes(words, window)
             at = np.arange(len(hashes))
             for row in range(rows):

@@ -7,9 +7,9 @@ reach Python as UTF-8 bytes, where ``bytes.split()`` cuts at exactly these chara
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +18,6 @@ from tickgrid.session import table
 #: Lower-cases A-Z and leaves every other byte, and so every other character, alone.
 LOWER_ASCII = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
-#: Words remembered by a task before its memory is emptied and filled anew.
-MEMO_WORDS = 2_000_000
-
 
 def free_names(df: DataFrame, *names: str) -> list[str]:
     """``names``, each with underscores appended until no column of ``df`` has it."""
@@ -48,23 +45,45 @@ def id_remainder(doc_id: str, divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % divisor
 
 
-class WordHashes:
-    """64-bit hashes of words, remembered per task because most words recur."""
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+#: A random number for each byte, none for white space.
+_BYTE_VALUES = np.where(_SPACE, 0, np.random.default_rng(11).integers(1, 2**64, 256, dtype=np.uint64)).astype(np.uint64)
+_BASE = 0x9FB21C651E98DF25
+#: Bytes that are hashed at once; longer texts go in parts, cut at white space.
+_PART = 1 << 18
+
+
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    """1, base, base^2, ... modulo 2^64."""
+    out = np.full(size, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
 
-    def __init__(self) -> None:
-        self.known: dict[bytes, int] = {}
 
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        known = self.known
-        try:
-            return np.array([known[w] for w in words], dtype=np.uint64)
-        except KeyError:
-            if len(known) > MEMO_WORDS:
-                known.clear()
-            for w in words:
-                if w not in known:
-                    known[w] = xxhash.xxh64_intdigest(w)
-            return np.array([known[w] for w in words], dtype=np.uint64)
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word.
+
+    A word is read as a polynomial in its bytes. All words are summed up at once with the
+    powers that belong to their place in the text, which are then divided out again.
+    """
+    out, start = [], 0
+    while start < len(text):
+        data = np.frombuffer(text, np.uint8, offset=start)
+        if len(data) > _PART:
+            gaps, after = np.zeros(0, np.int64), _PART
+            while not len(gaps) and after < len(data):  # a single word may be longer than a part
+                gaps, after = np.flatnonzero(_SPACE[data[after : after + 4096]]) + after, after + 4096
+            data = data[: gaps[0]] if len(gaps) else data
+        size = 1 << max(10, (len(data) - 1).bit_length())
+        filled = ~_SPACE[data]
+        begin = np.flatnonzero(filled & np.concatenate([[True], ~filled[:-1]]))
+        if len(begin):
+            sums = np.add.reduceat(_BYTE_VALUES[data] * _powers(_BASE, size)[: len(data)], begin)
+            sums *= _powers(pow(_BASE, -1, 1 << 64), size)[begin]
+            out.append((sums ^ sums >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9))
+        start += max(1, len(data))
+    return concatenated(out, np.uint64)
 
 
 def window_hashes(words: np.ndarray, length: int, seed: int = 1) -> np.ndarray:
