@@ -80,17 +80,18 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     if len(np.unique(labels)) < 2:
         return FactorizationMachine(slots, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, rank)))
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    terms = np.concatenate(texts)
-    seen = np.bincount(terms, minlength=TERM_SPACE)
-    toxic = np.bincount(terms, labels[owner], TERM_SPACE)
+    seen, toxic = np.zeros(TERM_SPACE), np.zeros(TERM_SPACE)
+    for part in range(0, len(texts), 500):
+        sizes = [len(t) for t in texts[part : part + 500]]
+        terms = np.concatenate(texts[part : part + 500])
+        seen += np.bincount(terms, minlength=TERM_SPACE)
+        toxic += np.bincount(terms, np.repeat(labels[part : part + 500], sizes), TERM_SPACE)
     expected = seen * labels.mean()
     surprise = (toxic - expected) / np.sqrt(np.maximum(expected * (1 - labels.mean()), 1e-9) + 0.5)
     chosen = np.flatnonzero((seen >= 3) & (np.abs(surprise) > 4))
     slots[chosen] = np.arange(len(chosen))
-    keep = slots[terms] >= 0
-    owner, terms = owner[keep], slots[terms[keep]]
-    first = np.searchsorted(owner, np.arange(len(texts) + 1))
+    chosen_terms = [slots[t][slots[t] >= 0] for t in texts]
+    terms, first = np.concatenate(chosen_terms), np.cumsum([0, *map(len, chosen_terms)])
 
     rng = np.random.default_rng(7)
     m = len(chosen)
@@ -128,8 +129,8 @@ def fit_on(sample: DataFrame, rows: int = FIT_ROWS) -> FactorizationMachine:
         for texts in batches:
             yield pd.Series([np.sort(terms(t)).tobytes() for t in texts], dtype=object)
 
-    found = sample.select("label", hashed(utf8("text")).alias("terms")).limit(rows).collect()
-    by_text = dict(sorted((bytes(r["terms"]), r["label"]) for r in found))
+    found = sample.select("label", hashed(utf8("text")).alias("terms")).limit(rows)
+    by_text = dict(sorted((bytes(r["terms"]), r["label"]) for r in found.toLocalIterator()))
     return fit([np.frombuffer(t, np.int32) for t in by_text], np.array(list(by_text.values())))
 
 
