@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.llm.texts import LOWER_ASCII, documents, free_names, id_remainder, labelled_sample, utf8
-from tickgrid.session import table
+from tickgrid.session import checkpoint, table
 
 #: Size of the hashed term space.
 TERM_SPACE = 1 << 20
@@ -68,30 +68,19 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int = 30, penalty: float = 5e-4) -> FactorizationMachine:
-    """Fit by Adam on the logistic loss.
+def fit(texts: list[np.ndarray], labels: np.ndarray, chosen: np.ndarray, rank: int = 4, epochs: int = 30, penalty: float = 5e-4) -> FactorizationMachine:
+    """Fit by Adam on the logistic loss, over the ``chosen`` terms, which ascend.
 
-    Terms enter if their share among toxic and other texts differs by more than chance
-    explains, so that the mass of neutral words in a long text adds nothing. With one
-    label or none in ``labels`` the score is that label's smoothed share.
+    ``texts`` holds each text's terms among them. With one label or none in ``labels`` the
+    score is that label's smoothed share.
     """
     labels = np.asarray(labels, np.float64)
     slots = np.full(TERM_SPACE, -1, np.int32)
+    slots[chosen] = np.arange(len(chosen))
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     if len(np.unique(labels)) < 2:
-        return FactorizationMachine(slots, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, rank)))
-    seen, toxic = np.zeros(TERM_SPACE), np.zeros(TERM_SPACE)
-    for part in range(0, len(texts), 500):
-        sizes = [len(t) for t in texts[part : part + 500]]
-        terms = np.concatenate(texts[part : part + 500])
-        seen += np.bincount(terms, minlength=TERM_SPACE)
-        toxic += np.bincount(terms, np.repeat(labels[part : part + 500], sizes), TERM_SPACE)
-    expected = seen * labels.mean()
-    surprise = (toxic - expected) / np.sqrt(np.maximum(expected * (1 - labels.mean()), 1e-9) + 0.5)
-    chosen = np.flatnonzero((seen >= 3) & (np.abs(surprise) > 4))
-    slots[chosen] = np.arange(len(chosen))
-    chosen_terms = [slots[t][slots[t] >= 0] for t in texts]
-    terms, first = np.concatenate(chosen_terms), np.cumsum([0, *map(len, chosen_terms)])
+        return FactorizationMachine(slots, float(np.log(share / (1 - share))), np.zeros(len(chosen)), np.zeros((len(chosen), rank)))
+    terms, first = slots[np.concatenate(texts)], np.cumsum([0, *map(len, texts)])
 
     rng = np.random.default_rng(7)
     m = len(chosen)
@@ -117,10 +106,33 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int
     return FactorizationMachine(slots, bias, state[:, 0], state[:, 1:])
 
 
+def telling_terms(hashed: DataFrame) -> np.ndarray:
+    """Terms whose share among toxic and other texts differs by more than chance explains.
+
+    The mass of neutral words in a long text thus adds nothing to its score.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, toxic = np.zeros(TERM_SPACE, np.int64), np.zeros(TERM_SPACE, np.int64)
+        for batch in batches:
+            for label, terms in zip(batch["label"], batch["terms"], strict=True):
+                own = np.frombuffer(terms, np.int32)
+                seen[own] += 1
+                toxic[own] += label
+        at = np.flatnonzero(seen)
+        yield pd.DataFrame({"term": at, "seen": seen[at], "toxic": toxic[at]})
+
+    share = hashed.agg(F.avg("label")).first()[0] or 0.0
+    counts = hashed.mapInPandas(count, "term int, seen bigint, toxic bigint").groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+    surprise = F.abs(F.col("toxic") - F.col("seen") * share) / F.sqrt(F.col("seen") * share * (1 - share) + 0.5)
+    found = counts.where((F.col("seen") >= 3) & (surprise > 4)).select("term").collect()  # at most one for each cell of the term space
+    return np.sort(np.array([r["term"] for r in found], np.int64))
+
+
 def fit_on(sample: DataFrame, rows: int = FIT_ROWS) -> FactorizationMachine:
     """Fit on the ``text`` and ``label`` of a bounded sample; equal texts count once.
 
-    The driver receives the sample's hashed terms only, of ``rows`` texts at most.
+    The driver receives the telling terms of at most ``rows`` texts.
     """
 
     @F.pandas_udf("binary")
@@ -129,9 +141,18 @@ def fit_on(sample: DataFrame, rows: int = FIT_ROWS) -> FactorizationMachine:
         for texts in batches:
             yield pd.Series([np.sort(terms(t)).tobytes() for t in texts], dtype=object)
 
-    found = sample.select("label", hashed(utf8("text")).alias("terms")).limit(rows)
-    by_text = dict(sorted((bytes(r["terms"]), r["label"]) for r in found.toLocalIterator()))
-    return fit([np.frombuffer(t, np.int32) for t in by_text], np.array(list(by_text.values())))
+    texts = sample.select("label", hashed(utf8("text")).alias("terms"))
+    texts = checkpoint(texts.groupBy("terms").agg(F.max("label").alias("label")))
+    chosen = telling_terms(texts)
+
+    @F.pandas_udf("binary")
+    def telling(terms: pd.Series) -> pd.Series:
+        own = (np.frombuffer(t, np.int32) for t in terms)
+        return pd.Series([t[np.isin(t, chosen)].tobytes() for t in own], dtype=object)
+
+    found = texts.select("label", telling("terms").alias("terms"), F.xxhash64("terms").alias("order")).limit(rows).collect()
+    found.sort(key=lambda r: r["order"])
+    return fit([np.frombuffer(r["terms"], np.int32) for r in found], np.array([r["label"] for r in found]), chosen)
 
 
 def with_toxicity(docs: DataFrame, model: FactorizationMachine, column: str = "toxicity") -> DataFrame:
