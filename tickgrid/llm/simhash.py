@@ -167,10 +167,11 @@ def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """``id_column``, ``fingerprint`` (bigint) and ``component_id`` for every row of ``docs``.
+    """``id_column``, ``fingerprint`` (bigint), ``component_id`` and ``root`` for every row of ``docs``.
 
     ``component_id`` is the smallest id that links of at most ``max_bits`` differing bits
-    lead to, the row's own included. Texts without words have fingerprint 0 and are linked
+    lead to, the row's own included, and ``root`` the smallest fingerprint; where ids repeat, only
+    the latter tells groups apart. Texts without words have fingerprint 0 and are linked
     like any other. Repeated rows stay; null ids count only where a component has no other.
     """
     prints = checkpoint(docs.select(F.col(id_column).alias("id"), fingerprint(text_column, shingle_words).alias("print")))
@@ -178,9 +179,9 @@ def near_duplicates(
     roots = connected_components(near_links(least.select("print"), max_bits))
     grouped = least.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     components = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
-    classes = grouped.join(components, "root").select("print", "component_id")
+    classes = grouped.join(components, "root").select("print", "component_id", "root")
     return prints.join(classes, "print").select(
-        F.col("id").alias(id_column), F.col("print").alias("fingerprint"), "component_id"
+        F.col("id").alias(id_column), F.col("print").alias("fingerprint"), "component_id", "root"
     )
 
 
@@ -192,7 +193,7 @@ def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     found = near_duplicates(docs, id_column, text_column)
     kept = found.where(F.col(id_column).eqNullSafe(F.col("component_id")))
     # Several fingerprints of one group can carry the smallest id when ids repeat.
-    kept = kept.groupBy("component_id").agg(F.min("fingerprint").alias("print"))
+    kept = kept.groupBy("root", "component_id").agg(F.min("fingerprint").alias("print"))
     own, key = free_names(docs, "fingerprint", "kept_id")
     kept = kept.select(F.col("component_id").alias(key), F.col("print").alias(own))
     marked = docs.withColumn(own, fingerprint(text_column))

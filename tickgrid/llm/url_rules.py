@@ -108,10 +108,11 @@ def with_verdicts(
             F.concat("host", "path").alias("rule"), "action",
         ).alias("rule"),
     )
-    lengths = rules.agg(F.collect_set(F.length("start"))).scalar()  # as many as there are lengths, not rules
+    lengths = [r[0] for r in rules.select(F.length("start")).distinct().collect()]  # as many as there are lengths, not rules
 
     pages = pages.withColumns({"host": url_host(url_column), "path": url_path(url_column)}).drop("rule", "verdict")
     starts, found = free_names(pages, "starts", "found")
+    lengths = F.array(*map(F.lit, sorted(lengths))) if lengths else F.array().cast("array<int>")
     cut = F.transform(F.filter(lengths, lambda n: n <= F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))
     pages = pages.withColumn(starts, F.array_sort(cut))
 
