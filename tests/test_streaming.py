@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from fixtures import A_CSV, B_CSV, write_files
 from tickgrid.operators import candles
 from tickgrid.streaming import candles as sc
+from tickgrid.streaming import correlation as pairs
 from tickgrid.streaming import ingest
+from tickgrid.streaming.state_table import latest_batch
 
 SCHEMA = "symbol string, moment timestamp_ntz, deal_id long, price double, recv_ts timestamp_ntz"
 
@@ -127,3 +130,50 @@ def test_state_table_appends_and_compacts_without_rewriting(spark, tmp_path):
     compact(spark, table, str(tmp_path / "c"), sc.KEYS, cdl.merge_state_aggs())
     assert _cols(sc.read_candle_table(spark, str(tmp_path / "c"))) == _cols(sc.read_candle_table(spark, table))
     assert spark.read.parquet(str(tmp_path / "c")).count() == sc.read_candle_table(spark, table).count()
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_upsert_by_arrival_keeps_every_deal_in_any_session_zone(spark, tmp_path, zone):
+    # Made-up deals, one each hour.
+    t = dt.datetime(2025, 2, 3, 10, 5)
+    deals = _deals(spark, [("A", t + dt.timedelta(hours=h), h, 10.0 + h, t + dt.timedelta(hours=h)) for h in range(8)])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        sc.upsert_by_arrival(deals, str(tmp_path / "t"), 3_600_000, dt.timedelta(hours=2))
+        assert _cols(sc.read_candle_table(spark, str(tmp_path / "t"))) == _cols(candles.session_candles(deals, 3_600_000))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_streams_start_with_a_batch_before_the_session(spark, tmp_path):
+    # Made-up deals: the first file holds one from before the session only.
+    day = dt.datetime(2025, 2, 3)
+    early = _deals(spark, [("A", day.replace(hour=8), 1, 1.0, day.replace(hour=8))])
+    later = _deals(spark, [(s, day.replace(hour=11, minute=m), 10 + m, p + m * m, day.replace(hour=11, minute=m))
+                           for s, p in (("A", 5.0), ("B", 7.0)) for m in range(4)])
+    land = tmp_path / "land"
+    symbols = spark.createDataFrame([("A",), ("B",)], "symbol string")
+
+    def run():
+        sc.start_candle_stream(spark, str(land / "*"), early.schema, str(tmp_path / "c"), str(tmp_path / "k1"),
+                               changes_dir=str(tmp_path / "changes")).awaitTermination()
+        pairs.start_pair_correlation_stream(
+            spark, str(land / "*"), early.schema, symbols, str(tmp_path / "closes"), str(tmp_path / "result"),
+            str(tmp_path / "k2"), [60_000], "2025-02-03 10:00:00").awaitTermination()
+
+    early.coalesce(1).write.parquet(str(land / "p0"))
+    run()
+    assert [r["n"] for r in pairs.read_current_correlations(spark, str(tmp_path / "result")).collect()] == [0]
+    later.coalesce(1).write.parquet(str(land / "p1"))
+    run()
+    assert len(_cols(sc.read_candle_table(spark, str(tmp_path / "c")))) == 2
+    assert [r["n"] for r in pairs.read_current_correlations(spark, str(tmp_path / "result")).collect()] == [3]
+
+
+def test_a_replayed_result_that_differs_in_the_last_digit_counts_once(spark, tmp_path):
+    log = str(tmp_path / "log")
+    for value in (0.1, 0.1 + 1e-16, 0.30000000000000004):
+        spark.createDataFrame([("A", "B", value, 3)], "sec1 string, sec2 string, correlation double, batch_id int").write.mode(
+            "append").partitionBy("batch_id").parquet(log)
+    assert latest_batch(spark, log, ["sec1", "sec2"]).count() == 1

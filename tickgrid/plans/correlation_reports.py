@@ -133,14 +133,23 @@ def strongest_pairs(spark: SparkSession, tables_dir: str, top: int = 10, min_n:
 
 def daily_pair_correlation(spark: SparkSession, tables_dir: str, list_name: str = "front",
                            width_ms: int = 60_000) -> DataFrame:
-    """Return correlation of each requested pair for every trading day, session-anchored buckets."""
+    """Return correlation of each requested pair for every day on which both symbols trade.
+
+    Buckets start at the session's start. A day without a common bucket has no returns: ``n``
+    is 0 and the coefficient NULL.
+    """
     pairs, trades = _requested(spark, tables_dir, list_name)
     closes = series.daily_close_series(trades, width_ms)
     aligned = corr.align_common(closes, pairs, keys=["trade_date", "bucket"])
     # One pair's series on one day holds at most one row per bucket of that day's session.
     rets = corr.pair_returns(aligned, ["trade_date"], keep_first=True, chunk=None)
-    return corr.correlate(rets, ["sec1", "sec2", "trade_date"]).select(
-        "sec1", "sec2", "trade_date", "n", "correlation")
+    found = corr.correlate(rets, ["sec1", "sec2", "trade_date"])
+    days = closes.select("symbol", "trade_date").distinct()
+    wanted = (pairs.select("sec1", "sec2").distinct()
+              .join(days.withColumnRenamed("symbol", "sec1"), "sec1")
+              .join(days.withColumnRenamed("symbol", "sec2"), ["sec2", "trade_date"]))
+    return wanted.join(found, ["sec1", "sec2", "trade_date"], "left").select(
+        "sec1", "sec2", "trade_date", F.coalesce("n", F.lit(0).cast("long")).alias("n"), "correlation")
 
 
 def watchlist_correlations(spark: SparkSession, tables_dir: str,
@@ -284,7 +293,9 @@ rr AS (SELECT sec1, sec2, trade_date,
               CASE WHEN p1 <> 0 AND p2 <> 0 THEN (c2 - p2) / p2 END AS r2 FROM r),
 st AS (SELECT sec1, sec2, trade_date, count(r1) AS n, covar_pop(r1, r2) AS cv, stddev_pop(r1) AS s1,
               stddev_pop(r2) AS s2, max(abs(r1)) AS m1, max(abs(r2)) AS m2 FROM rr GROUP BY ALL)
-SELECT sec1, sec2, trade_date, n::BIGINT AS n,
+SELECT sec1, sec2, trade_date, coalesce(n, 0)::BIGINT AS n,
        CASE WHEN n >= 2 AND s1 > 1e-12 * m1 AND s2 > 1e-12 * m2
             THEN greatest(-1.0, least(1.0, cv / (s1 * s2))) END AS correlation
-FROM st"""
+FROM (SELECT DISTINCT p.sec1, p.sec2, a.trade_date FROM p JOIN c a ON a.symbol = p.sec1
+      JOIN c b ON b.symbol = p.sec2 AND b.trade_date = a.trade_date)
+LEFT JOIN st USING (sec1, sec2, trade_date)"""

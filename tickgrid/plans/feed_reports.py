@@ -47,8 +47,9 @@ def approx_distinct_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_volume_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pearson correlation of deal price and volume per symbol, repeated rows included."""
+    """Pearson correlation of deal price and volume per symbol, repeated rows included, rows without either left out."""
     d = _deals(spark, tables_dir).select("symbol", "price", F.col("volume").cast("double").alias("volume"))
+    d = d.where(F.col("price").isNotNull() & F.col("volume").isNotNull())
     return correlate(d, ["symbol"], "price", "volume")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickgrid.functions.timecols import epoch_micros, from_epoch_millis, hhmm_to_millis
+from tickgrid.functions.timecols import epoch_micros, from_epoch_millis, hhmm_to_millis, ntz_literal
 from tickgrid.operators import candles as cdl
 from tickgrid.operators.buckets import validate_width
 from tickgrid.operators.filters import in_session, priced
@@ -48,7 +48,8 @@ def read_candle_table(spark: SparkSession, table_dir: str, where=None) -> DataFr
 def revised_candles(spark: SparkSession, table_dir: str, touched: DataFrame) -> DataFrame:
     """The current candles of the keys in ``touched`` (state rows of one batch)."""
     dates = [r[0] for r in touched.select("trade_date").distinct().collect()]
-    current = read_state(spark, table_dir, KEYS, cdl.merge_state_aggs(), where=F.col("trade_date").isin(dates))
+    current = read_state(spark, table_dir, KEYS, cdl.merge_state_aggs(), where=F.col("trade_date").isin(dates),
+                         schema=touched.schema)
     return cdl.finish(current.join(touched.select(*KEYS), KEYS, "left_semi"), KEYS)
 
 
@@ -66,8 +67,7 @@ def upsert_by_arrival(trades: DataFrame, table_dir: str, width_ms: int, period:
     count = 0
     while start <= bounds["hi"]:
         end = start + period
-        batch = trades.where((F.col(arrival) >= F.lit(start).cast("timestamp_ntz"))
-                             & (F.col(arrival) < F.lit(end).cast("timestamp_ntz")))
+        batch = trades.where((F.col(arrival) >= ntz_literal(start)) & (F.col(arrival) < ntz_literal(end)))
         merge_candles(batch, table_dir, width_ms, time_from, time_to)
         start = end
         count += 1

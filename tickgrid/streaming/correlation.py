@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickgrid.functions.timecols import from_epoch_millis
 from tickgrid.operators import correlation as corr
@@ -29,26 +30,27 @@ KEYS = ["symbol", "width_ms", "bucket"]
 
 
 def merge_closes(trades: DataFrame, table_dir: str, widths_ms: Sequence[int], origin: _dt.datetime | str,
-                 time_from: int = 1000, time_to: int = 1800) -> None:
-    """Append one batch's close state to the stored close table."""
+                 time_from: int = 1000, time_to: int = 1800) -> DataFrame:
+    """Append one batch's close state to the stored close table; returns that state."""
     o = origin_millis(origin)
     state = series.close_state(trades, widths_ms, origin, time_from, time_to)
     state = state.withColumn(
         "trade_date", F.to_date(from_epoch_millis(F.lit(o) + F.col("bucket") * F.col("width_ms"))))
     append_state(state, table_dir)
+    return state
 
 
 def correlations_from_table(spark: SparkSession, table_dir: str, pairs: DataFrame,
-                            widths_ms: Sequence[int]) -> DataFrame:
-    """Pair correlations from a stored close table."""
-    merged = read_state(spark, table_dir, KEYS, [F.max("close_key").alias("close_key")])
+                            widths_ms: Sequence[int], schema: StructType | None = None) -> DataFrame:
+    """Pair correlations from a stored close table; its ``schema`` is needed while it may have no rows."""
+    merged = read_state(spark, table_dir, KEYS, [F.max("close_key").alias("close_key")], schema=schema)
     closes = merged.select("symbol", "width_ms", "bucket", F.col("close_key.price").alias("close"))
     return corr.pair_correlations(closes, pairs, widths_ms)
 
 
 def read_current_correlations(spark: SparkSession, result_dir: str) -> DataFrame:
     """The correlations after the newest batch: ``sec1, sec2, width_ms, n, correlation``."""
-    return latest_batch(spark, result_dir).select("sec1", "sec2", "width_ms", "n", "correlation")
+    return latest_batch(spark, result_dir, ["sec1", "sec2", "width_ms"]).select("sec1", "sec2", "width_ms", "n", "correlation")
 
 
 def start_pair_correlation_stream(spark: SparkSession, source_dir: str, schema, requested: DataFrame,
@@ -68,8 +70,8 @@ def start_pair_correlation_stream(spark: SparkSession, source_dir: str, schema,
     pairs = checkpoint(corr.symbol_pairs(syms.withColumn("list_name", F.lit("requested"))).select("sec1", "sec2"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_closes(filter_symbols(batch, syms), close_dir, widths, origin, time_from, time_to)
-        result = correlations_from_table(spark, close_dir, pairs, widths).withColumn("batch_id", F.lit(batch_id))
+        state = merge_closes(filter_symbols(batch, syms), close_dir, widths, origin, time_from, time_to)
+        result = correlations_from_table(spark, close_dir, pairs, widths, state.schema).withColumn("batch_id", F.lit(batch_id))
         result.write.mode("append").partitionBy("batch_id").parquet(result_dir)
 
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)

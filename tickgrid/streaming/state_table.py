@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -30,9 +31,13 @@ def append_state(batch: DataFrame, table_dir: str, partition: str = "trade_date"
 
 
 def read_state(spark: SparkSession, table_dir: str, keys: Sequence[str], merges: Sequence[Column],
-               partition: str = "trade_date", where: Column | None = None) -> DataFrame:
-    """The merged state: one row per key. ``where`` may prune partitions before merging."""
-    rows = spark.read.parquet(table_dir)
+               partition: str = "trade_date", where: Column | None = None,
+               schema: StructType | None = None) -> DataFrame:
+    """The merged state: one row per key. ``where`` may prune partitions before merging.
+
+    With the ``schema`` of its rows, a table to which no batch has brought a row yet is empty.
+    """
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(table_dir)
     if where is not None:
         rows = rows.where(where)
     return rows.groupBy(*keys, partition).agg(*merges)
@@ -45,8 +50,12 @@ def compact(spark: SparkSession, table_dir: str, out_dir: str, keys: Sequence[st
     merged.write.mode("errorifexists").partitionBy(partition).parquet(out_dir)
 
 
-def latest_batch(spark: SparkSession, log_dir: str, batch_col: str = "batch_id") -> DataFrame:
-    """Rows of the newest batch in an append-only log, with replayed copies removed."""
+def latest_batch(spark: SparkSession, log_dir: str, keys: Sequence[str], batch_col: str = "batch_id") -> DataFrame:
+    """The newest batch in an append-only log, one row per key.
+
+    A replayed batch appends its rows again, and sums of floating-point numbers may then
+    differ in the last digits; either row is right.
+    """
     log = spark.read.parquet(log_dir)
     newest = log.agg(F.max(batch_col)).first()[0]
-    return log.where(F.col(batch_col) == newest).drop(batch_col).dropDuplicates()
+    return log.where(F.col(batch_col) == newest).drop(batch_col).dropDuplicates(list(keys))
