@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["deals", "deal_files", "matrix_cells", "matrix_sizes", "watchlists", "events",
-          "lineitem", "embeddings"]
+          "lineitem", "embeddings", "pages"]
 
 
 def duck_rows(tables_dir: str, sql: str):
