@@ -110,6 +110,14 @@ def lagged_correlations(spark: SparkSession, tables_dir: str, list_name: str = "
     return corr.lagged_correlations(rets, pairs, list(widths_ms), shifts)
 
 
+def lagged_correlations_all_pairs(spark: SparkSession, tables_dir: str, widths_ms: Sequence[int] = (60_000, 300_000),
+                                  shifts: Sequence[int] = (0, 1, 2), origin: str = ORIGIN) -> DataFrame:
+    """Lagged return correlation of every pair of traded symbols, to find symbols that follow others."""
+    closes = series.close_series(_trades(spark, tables_dir), list(widths_ms), origin)
+    rets = corr.pair_returns(corr.align_common(closes), ["width_ms"])
+    return corr.lagged_correlations(rets, corr.all_symbol_pairs(closes), list(widths_ms), shifts)
+
+
 def all_pairs_correlation(spark: SparkSession, tables_dir: str,
                           widths_ms: Sequence[int] = (60_000, 300_000), origin: str = ORIGIN) -> DataFrame:
     """Return correlation of every pair of symbols traded in the session, at each width."""
@@ -239,10 +247,12 @@ r AS (SELECT *, lag(close1) OVER w AS p1, lag(close2) OVER w AS p2 FROM al
 SELECT sec1, sec2, bucket, (close1 - p1) / p1 AS r1, (close2 - p2) / p2 AS r2 FROM r
 WHERE p1 IS NOT NULL AND p1 <> 0 AND p2 <> 0"""
 
-ALL_PAIRS_CORRELATION_SQL = _correlation_sql(
+_TRADED_PAIRS = (
     "SELECT DISTINCT a.symbol AS sec1, b.symbol AS sec2 FROM (SELECT DISTINCT symbol FROM c) a "
-    "JOIN (SELECT DISTINCT symbol FROM c) b ON a.symbol < b.symbol",
-    closes_sql("60000, 300000"), "60000, 300000")
+    "JOIN (SELECT DISTINCT symbol FROM c) b ON a.symbol < b.symbol")
+
+ALL_PAIRS_CORRELATION_SQL = _correlation_sql(
+    _TRADED_PAIRS, closes_sql("60000, 300000"), "60000, 300000")
 
 WATCHLIST_CORRELATIONS_SQL = _correlation_sql(
     _pairs_sql("TRUE"), closes_sql("60000, 300000"), "60000, 300000",
@@ -254,9 +264,10 @@ SELECT width_ms, rank::INTEGER AS rank, sec1, sec2, n, correlation FROM (
   FROM ({ALL_PAIRS_CORRELATION_SQL}) WHERE correlation IS NOT NULL AND n >= 30)
 WHERE rank <= 10"""
 
-LAGGED_CORRELATIONS_SQL = f"""
-WITH c AS ({closes_sql("60000, 300000", symbols=_FRONT)}),
-p AS ({_pairs_sql("a.list_name = 'front'")}),
+def _lagged_sql(pairs: str, symbols: str) -> str:
+    return f"""
+WITH c AS ({closes_sql("60000, 300000", symbols=symbols)}),
+p AS ({pairs}),
 al AS (SELECT p.sec1, p.sec2, a.width_ms, a.bucket, a.close AS c1, b.close AS c2
        FROM p JOIN c a ON a.symbol = p.sec1 JOIN c b ON b.symbol = p.sec2 AND b.width_ms = a.width_ms
        AND b.bucket = a.bucket),
@@ -276,6 +287,11 @@ SELECT p.sec1, p.sec2, w.width_ms, s.shift::INTEGER AS shift, coalesce(st.n, 0):
 FROM p, (SELECT unnest([60000, 300000])::BIGINT AS width_ms) w, s
 LEFT JOIN st ON st.sec1 = p.sec1 AND st.sec2 = p.sec2 AND st.width_ms = w.width_ms AND st.shift = s.shift"""
 
+
+LAGGED_CORRELATIONS_SQL = _lagged_sql(_pairs_sql("a.list_name = 'front'"), _FRONT)
+
+LAGGED_CORRELATIONS_ALL_PAIRS_SQL = _lagged_sql(_TRADED_PAIRS, "TRUE")
+
 DAILY_PAIR_CORRELATION_SQL = f"""
 WITH d AS (SELECT symbol, moment, deal_id, price, epoch_ms(moment) % 86400000 AS msd FROM deals
            WHERE moment IS NOT NULL AND price IS NOT NULL AND {_FRONT}),

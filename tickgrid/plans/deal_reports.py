@@ -113,6 +113,23 @@ def multi_width_buckets(spark: SparkSession, tables_dir: str,
     return fanned.select("symbol", "deal_id", "moment", "width_ms", "bucket")
 
 
+def candle_revisions(spark: SparkSession, tables_dir: str, width_ms: int = 3_600_000) -> DataFrame:
+    """Session candles that deals received after their trading day changed, before and after.
+
+    A published candle holds the deals received before the midnight that ends its day; its
+    prices are NULL where there was none yet. Unchanged candles are left out.
+    """
+    deals = _deals(spark, tables_dir).select("symbol", "moment", "deal_id", "price", "recv_ts")
+    in_time = F.col("recv_ts") < F.date_add(trade_date("moment"), 1).cast("timestamp_ntz")
+    prices = ["open", "high", "low", "close"]
+    before = candles.session_candles(deals.where(in_time), width_ms)
+    before = before.withColumnsRenamed({c: f"published_{c}" for c in prices})
+    both = candles.session_candles(deals, width_ms).join(before, ["symbol", "start"], "left")
+    same = [F.col(c).eqNullSafe(F.col(f"published_{c}")) for c in prices]
+    return both.where(~(same[0] & same[1] & same[2] & same[3])).select(
+        "symbol", "start", *[f"published_{c}" for c in prices], *prices)
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names). Tests run
 # each statement next to the Spark report of the same name and compare the rows.
 
@@ -189,3 +206,12 @@ WITH d AS (SELECT symbol, deal_id, moment, epoch_ms(moment) AS ms FROM deals
 w AS (SELECT unnest([60000, 300000, 3600000])::BIGINT AS width_ms)
 SELECT symbol, deal_id, moment, width_ms, floor((ms - 1738576800000) / width_ms)::BIGINT AS bucket FROM d, w
 """
+
+CANDLE_REVISIONS_SQL = f"""
+WITH f AS ({SESSION_CANDLES_SQL}),
+p AS ({SESSION_CANDLES_SQL.replace("WHERE msd", "WHERE recv_ts < moment::DATE + INTERVAL 1 DAY AND msd")})
+SELECT f.symbol, f.start, p.open AS published_open, p.high AS published_high, p.low AS published_low,
+       p.close AS published_close, f.open, f.high, f.low, f.close
+FROM f LEFT JOIN p ON p.symbol = f.symbol AND p.start = f.start
+WHERE (p.open, p.high, p.low, p.close) IS DISTINCT FROM (f.open, f.high, f.low, f.close)
+"""

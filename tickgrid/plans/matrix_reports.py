@@ -78,6 +78,11 @@ def sparse_matmul(spark: SparkSession, tables_dir: str, left: str = "exposures",
                      salt=salt)
 
 
+def similar_matrix_rows(spark: SparkSession, tables_dir: str, matrix: str = "exposures", top: int = 10) -> DataFrame:
+    """The ten rows of a stored matrix that are most similar to each row, by cosine."""
+    return mx.similar_rows(operand(spark, tables_dir, matrix, "A"), top)
+
+
 def block_matmul(spark: SparkSession, tables_dir: str, left: str = "basis", right: str = "mixer",
                  groups: int = 7) -> DataFrame:
     """Tiled product of two validated operands over a ``groups × groups`` grid."""
@@ -133,6 +138,14 @@ SPARSE_MATMUL_SQL = _product_sql(_operand_sql("exposures", "A"), _operand_sql("l
 
 BLOCK_MATMUL_SQL = _product_sql(_operand_sql("basis", "A"), _operand_sql("mixer", "B"))
 
+SIMILAR_MATRIX_ROWS_SQL = f"""
+WITH a AS ({_operand_sql("exposures", "A")}),
+l AS (SELECT i, sqrt(sum(value * value)) AS length FROM a GROUP BY i HAVING sum(value * value) > 0),
+c AS (SELECT x.i, y.i AS j, sum(x.value * y.value) / any_value(lx.length * ly.length) AS cosine
+      FROM a x JOIN a y ON x.j = y.j AND x.i <> y.i JOIN l lx ON lx.i = x.i JOIN l ly ON ly.i = y.i GROUP BY x.i, y.i)
+SELECT i, (row_number() OVER (PARTITION BY i ORDER BY round(cosine, 12) DESC, j))::INTEGER AS rank, j, cosine
+FROM c WHERE cosine > 1e-12 QUALIFY rank <= 10"""
+
 MATRIX_PRODUCT_SHAPE_SQL = """
 SELECT p.l AS left_matrix, p.r AS right_matrix, a.rows, b.cols, a.cols = b.rows AS conforms
 FROM (VALUES ('exposures', 'loadings'), ('basis', 'mixer')) p(l, r)
