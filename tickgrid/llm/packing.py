@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ from tickgrid.llm.texts import documents, utf8
 SEQUENCE_TOKENS = 2048
 #: Pieces that are packed together in one task, about; each such group leaves few sequences part empty.
 GROUP = 8192
-#: Words whose ids a task remembers before it starts afresh.
+#: Words whose ids a process remembers before it lets go of those that did not come again; it holds up to twice as many.
 MEMO_WORDS = 500_000
 
 
@@ -30,26 +31,35 @@ class WordTokenizer:
     """Ids of whole texts from a tokenizer that never joins text across white space.
 
     Such a tokenizer's ids for a text are those of its words one after the other, so each
-    distinct word is tokenised once.
+    distinct word is tokenised once. When too many are known, only words that come again stay.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.tokenizer, self.known, self.older = Tokenizer.from_str(definition), {}, {}
 
     def __call__(self, text: bytes) -> np.ndarray:
-        words, known = text.split(), self.known
-        new = [w for w in set(words) if w not in known]
+        words = text.split()
+        new = set(words).difference(self.known)
+        if len(self.known) > MEMO_WORDS:
+            self.known, self.older, new = {}, self.known, set(words)
         if new:
-            if len(known) > MEMO_WORDS:
-                known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+            older = self.older
+            self.known.update((w, older[w]) for w in new if w in older)
+            new = [w for w in new if w not in older]
+            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+        known = self.known
         return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
 
 
+@cache
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One for each Python process, so that its next task goes on with the words known."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text",
                  tokens: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every document's pieces.
@@ -63,7 +73,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     kind = docs.schema[id_column].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordTokenizer(shared.value)
+        encode = word_tokenizer(shared.value)
         for batch in batches:
             for part in range(0, len(batch), 1000):
                 rows = []
