@@ -48,11 +48,14 @@ class WordTokenizer:
             older = self.older
             self.known.update((w, older[w]) for w in new if w in older)
             new = [w for w in new if w not in older]
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+            self.known.update((w, self.encoded(w)) for w in new)
         known = self.known
         return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
 
+    def encoded(self, word: bytes) -> bytes:
+        """One word at a time: batches would start threads, which compete with Spark's other tasks."""
+        return np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+
 
 @cache
 def word_tokenizer(definition: str) -> WordTokenizer:
