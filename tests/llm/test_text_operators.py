@@ -125,6 +125,22 @@ def test_packed_ids_are_those_of_the_whole_texts(docs, rows):
     assert got == want
 
 
+def test_word_by_word_ids_are_those_of_the_whole_text():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    # Made-up words for the test.
+    text = "Word word, WORD.%% it's 'tis don't' <|endoftext|> end<|endoftext|>. a_b __ x1, 12.5 \u00c9t\u00e9! \u0130x \u03a3\u03a3. a\u00a0b e\u0301, \x1c. ''s"
+    lower = Tokenizer.from_file(packing.default_tokenizer())
+    letters = {c: i for i, c in enumerate("abcdeorswxWORD,.%'")}
+    cased = Tokenizer(models.BPE(vocab=letters, merges=[]))
+    cased.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    for whole in (lower, cased):
+        by_word = packing.WordTokenizer(whole.to_str())
+        for _ in range(2):
+            assert by_word(text.encode()).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert packing.WordTokenizer(lower.to_str()).parts_marks and not packing.WordTokenizer(cased.to_str()).parts_marks
+
+
 def test_word_hashes_tell_words_apart_wherever_they_stand():
     text = " \u00e9a b\n\tab  ba a" + " word" * 70_000 + " " + "x" * 300_000 + " ab"
     hashes = texts.word_hashes(text.encode())

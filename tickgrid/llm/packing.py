@@ -8,6 +8,7 @@ best under all three, by what it would leave free there.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
@@ -25,6 +26,7 @@ SEQUENCE_TOKENS = 2048
 GROUP = 8192
 #: Words whose ids a process remembers before it lets go of those that did not come again; it holds up to twice as many.
 MEMO_WORDS = 500_000
+MARKS = string.punctuation.encode()
 
 
 class WordTokenizer:
@@ -38,6 +40,10 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known, self.older = Tokenizer.from_str(definition), {}, {}
+        self.model, self.parts_marks = self.tokenizer.model, False
+        # Does it read letters in lower case, and apart from the marks after them? Then most words need only its model.
+        whole = self.encoded(b"Word,")
+        self.parts_marks = whole == self.letters(b"Word") + self.encoded(b",")
 
     def __call__(self, text: bytes) -> np.ndarray:
         words = text.split()
@@ -54,8 +60,17 @@ class WordTokenizer:
 
     def encoded(self, word: bytes) -> bytes:
         """One word at a time: batches would start threads, which compete with Spark's other tasks."""
+        start = word.rstrip(MARKS) if self.parts_marks else b""
+        if start.isalpha():  # ASCII letters alone
+            marks = word[len(start) :]
+            if marks and marks not in self.known:
+                self.known[marks] = self.encoded(marks)
+            return self.letters(start) + (self.known[marks] if marks else b"")
         return np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
 
+    def letters(self, word: bytes) -> bytes:
+        return np.array([token.id for token in self.model.tokenize(word.lower().decode())], "<u4").tobytes()
+
 
 @cache
 def word_tokenizer(definition: str) -> WordTokenizer:
