@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 2048
 #: Pieces that are packed together in one task, about; each such group leaves few sequences part empty.
 GROUP = 8192
 #: Words whose ids a process remembers before it lets go of those that did not come again; it holds up to twice as many.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
 MARKS = string.punctuation.encode()
 
 
