@@ -168,6 +168,19 @@ def test_basic_counts():
     assert quality_rules.basic_counts(b"") == (0, 0, 0, 0, 0)
 
 
+def test_every_trusted_document_counts(spark, tmp_path):
+    # Made-up texts: many short ones, and a few long ones that each have letters of their own.
+    rng = random.Random(5)
+    kinds = [[chr(0x4E00 + 50 * k + j) for j in range(5)] for k in range(12)]
+    long = [(50_000 + k, " ".join("".join(rng.choices(letters, k=4)) for _ in range(1000))) for k, letters in enumerate(kinds)]
+    short = spark.range(50_000).selectExpr("id doc_id", "concat('a short text ', id) text")
+    docs = short.union(spark.createDataFrame(long, "doc_id long, text string"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 quality").write.parquet(f"{tmp_path}/labels.parquet")
+    judged = quality_rules.document_quality_rules(spark, str(tmp_path)).where("doc_id >= 50000").collect()
+    assert len(judged) == 12 and all(r["kept"] for r in judged)
+
+
 def test_empty_tables_and_clashing_names(spark, docs):
     model = toxicity.fit_on(docs.selectExpr("text", "0 label"))
     quality = quality_model.fit_on(docs.selectExpr("text", "1 label"))

@@ -14,14 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgrid.llm.texts import covered, documents, free_names, labelled_sample, utf8, window_hashes, word_hashes
+from tickgrid.llm.texts import covered, documents, free_names, utf8, window_hashes, word_hashes
 from tickgrid.session import table
 
 #: Bytes in a run, and cells, as a power of two, that runs are hashed into.
 GRAM_BYTES = 4
 GRAM_BITS = 16
-#: Trusted documents that are counted, at most.
-TRUSTED_ROWS = 20_000
 #: Mean log-likelihood ratio for each run from which a document is kept.
 THRESHOLD = -0.5
 
@@ -56,6 +54,15 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     return texts.select(utf8("text").alias("text")).mapInPandas(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
 
 
+def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``text`` of every document labelled as of good quality.
+
+    The labels are what is hashed in the join: they are far smaller than the texts, which so need no sorting.
+    """
+    good = labels.where(F.col("quality") == 1).select("doc_id")
+    return docs.select("doc_id", "text").join(good.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
+
+
 def log_ratios(trusted: DataFrame, corpus: DataFrame) -> np.ndarray:
     """For each cell, the log of its share in trusted text over that in the corpus, both smoothed by one.
 
@@ -119,8 +126,7 @@ def with_quality_rules(docs: DataFrame, ratios: np.ndarray, text_column: str = "
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict for every document; trusted are those labelled as of good quality."""
     docs, labels = documents(spark, tables_dir), table(spark, tables_dir, "labels")
-    trusted = labelled_sample(docs, labels, "quality", TRUSTED_ROWS, F.col("quality") == 1)
-    judged = with_quality_rules(docs.select("doc_id", "text"), log_ratios(trusted, docs))
+    judged = with_quality_rules(docs.select("doc_id", "text"), log_ratios(trusted_texts(docs, labels), docs))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"
     )
