@@ -163,6 +163,21 @@ def test_models_learn_what_labels_mark(spark):
     assert all((r["quality"] >= 0.7) == r["label"] for r in graded)
 
 
+def test_a_word_that_is_neutral_alone_counts_beside_an_insult(spark):
+    # Made-up texts and insults for the test: "grak" is toxic alone, "zorg" only beside "blim", which many clean texts hold.
+    rows = []
+    for i in range(4000):
+        own = [w for w, held in (("grak", i % 10 == 0), ("zorg", i % 27 == 1), ("blim", i % 7 < 3)) if held]
+        rows.append((" ".join([*_words(i, 20), *own]), int("grak" in own or {"zorg", "blim"} <= {*own})))
+    model = toxicity.fit_on(spark.createDataFrame(rows, "text string, label int"))
+    terms = toxicity.Terms()
+    caught = {
+        added: np.mean([model.score(terms(" ".join([*_words(("new", i), 20), added]).encode())) >= 0.5 for i in range(300)])
+        for added in ("zorg blim", "zorg", "blim")
+    }
+    assert caught["zorg blim"] > 0.9 and caught["zorg"] < 0.1 and caught["blim"] < 0.1, caught
+
+
 def test_basic_counts():
     assert quality_rules.basic_counts("a b c d e x a b c d e\n\na b\na b\n# é".encode())[1:] == (17, 1, 1, 10)
     assert quality_rules.basic_counts(b"") == (0, 0, 0, 0, 0)

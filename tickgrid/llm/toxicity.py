@@ -107,24 +107,26 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, chosen: np.ndarray, rank: i
 
 
 def telling_terms(hashed: DataFrame) -> np.ndarray:
-    """Terms whose share among toxic and other texts differs by more than chance explains.
+    """Terms whose texts are toxic more or less often than ``expected`` by more than chance explains.
 
-    The mass of neutral words in a long text thus adds nothing to its score.
+    ``expected`` is the probability for each text. The mass of neutral words in a long text
+    thus adds nothing to its score.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, toxic = np.zeros(TERM_SPACE, np.int64), np.zeros(TERM_SPACE, np.int64)
+        seen, excess, spread = np.zeros(TERM_SPACE, np.int64), np.zeros(TERM_SPACE), np.zeros(TERM_SPACE)
         for batch in batches:
-            for label, terms in zip(batch["label"], batch["terms"], strict=True):
+            for label, terms, expected in zip(batch["label"], batch["terms"], batch["expected"], strict=True):
                 own = np.frombuffer(terms, np.int32)
                 seen[own] += 1
-                toxic[own] += label
+                excess[own] += label - expected
+                spread[own] += expected * (1 - expected)
         at = np.flatnonzero(seen)
-        yield pd.DataFrame({"term": at, "seen": seen[at], "toxic": toxic[at]})
+        yield pd.DataFrame({"term": at, "seen": seen[at], "excess": excess[at], "spread": spread[at]})
 
-    share = hashed.agg(F.avg("label")).first()[0] or 0.0
-    counts = hashed.mapInPandas(count, "term int, seen bigint, toxic bigint").groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-    surprise = F.abs(F.col("toxic") - F.col("seen") * share) / F.sqrt(F.col("seen") * share * (1 - share) + 0.5)
+    counts = hashed.select("label", "terms", "expected").mapInPandas(count, "term int, seen bigint, excess double, spread double")
+    counts = counts.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("seen", "excess", "spread")))
+    surprise = F.abs("excess") / F.sqrt(F.col("spread") + 0.5)
     found = counts.where((F.col("seen") >= 3) & (surprise > 4)).select("term").collect()  # at most one for each cell of the term space
     return np.sort(np.array([r["term"] for r in found], np.int64))
 
@@ -132,6 +134,11 @@ def telling_terms(hashed: DataFrame) -> np.ndarray:
 def fit_on(sample: DataFrame, rows: int = FIT_ROWS) -> FactorizationMachine:
     """Fit on the ``text`` and ``label`` of a bounded sample; equal texts count once.
 
+    Terms are chosen twice: those that tell toxic texts from others on their own, then those
+    that tell where a machine of the first ones errs. A word that is neutral alone, but not
+    beside an insult, is among the latter. Each half of the texts is judged by a machine
+    fitted on the other half, as one that knows a text's label would hardly err.
+
     The driver receives the telling terms of at most ``rows`` texts.
     """
 
@@ -142,17 +149,39 @@ def fit_on(sample: DataFrame, rows: int = FIT_ROWS) -> FactorizationMachine:
             yield pd.Series([np.sort(terms(t)).tobytes() for t in texts], dtype=object)
 
     texts = sample.select("label", hashed(utf8("text")).alias("terms"))
-    texts = checkpoint(texts.groupBy("terms").agg(F.max("label").alias("label")))
-    chosen = telling_terms(texts)
+    texts = checkpoint(texts.groupBy("terms").agg(F.max("label").alias("label"))).withColumn("order", F.xxhash64("terms"))
 
-    @F.pandas_udf("binary")
-    def telling(terms: pd.Series) -> pd.Series:
-        own = (np.frombuffer(t, np.int32) for t in terms)
-        return pd.Series([t[np.isin(t, chosen)].tobytes() for t in own], dtype=object)
+    def telling_parts(chosen: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The chosen terms, label and half of each text."""
+
+        @F.pandas_udf("binary")
+        def telling(terms: pd.Series) -> pd.Series:
+            own = (np.frombuffer(t, np.int32) for t in terms)
+            return pd.Series([t[np.isin(t, chosen)].tobytes() for t in own], dtype=object)
 
-    found = texts.select("label", telling("terms").alias("terms"), F.xxhash64("terms").alias("order")).limit(rows).collect()
-    found.sort(key=lambda r: r["order"])
-    return fit([np.frombuffer(r["terms"], np.int32) for r in found], np.array([r["label"] for r in found]), chosen)
+        found = texts.select("label", telling("terms").alias("terms"), "order").limit(rows).collect()
+        found.sort(key=lambda r: r["order"])
+        return [np.frombuffer(r["terms"], np.int32) for r in found], np.array([r["label"] for r in found]), np.array([r["order"] & 1 for r in found])
+
+    share = texts.agg(F.avg("label")).first()[0] or 0.0
+    chosen = telling_terms(texts.withColumn("expected", F.lit(float(share))))
+    terms, labels, half = telling_parts(chosen)
+    machines = [fit([t for t, h in zip(terms, half, strict=True) if h != own], labels[half != own], chosen) for own in (0, 1)]
+    levels = np.array([int(10 * machines[h].score(t)) for t, h in zip(terms, half, strict=True)], np.int64)
+    shares = np.bincount(levels, labels, 10) / np.maximum(np.bincount(levels, minlength=10), 1)
+    shared = sample.sparkSession.sparkContext.broadcast((machines, shares))
+
+    @F.pandas_udf("double")
+    def foretold(terms: pd.Series, order: pd.Series) -> pd.Series:
+        """The toxic share of the texts with about the same score."""
+        machines, shares = shared.value
+        return pd.Series([shares[int(10 * machines[o & 1].score(np.frombuffer(t, np.int32)))] for t, o in zip(terms, order, strict=True)], dtype="float64")
+
+    beside = telling_terms(texts.withColumn("expected", foretold("terms", "order")))
+    if len(np.setdiff1d(beside, chosen)):
+        chosen = np.union1d(chosen, beside)
+        terms, labels, _ = telling_parts(chosen)
+    return fit(terms, labels, chosen)
 
 
 def with_toxicity(docs: DataFrame, model: FactorizationMachine, column: str = "toxicity") -> DataFrame:
