@@ -6,7 +6,7 @@ reach Python as UTF-8 bytes, where ``bytes.split()`` cuts at exactly these chara
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -17,6 +17,8 @@ from tickgrid.session import table
 
 #: Lower-cases A-Z and leaves every other byte, and so every other character, alone.
 LOWER_ASCII = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+#: The same, with a space for every ASCII character other than letters and digits.
+_TERMS_ONLY = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in LOWER_ASCII)
 
 
 def free_names(df: DataFrame, *names: str) -> list[str]:
@@ -36,6 +38,16 @@ def utf8(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")
 
 
+def terms(text: bytes, part: int = 1 << 22) -> Iterator[list[bytes]]:
+    """The lower-case terms of a text, runs of letters, digits and characters beyond ASCII, some megabytes at a time."""
+    text, start = text.translate(_TERMS_ONLY), 0
+    while start < len(text):
+        end = text.find(b" ", start + part)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "documents")
 
