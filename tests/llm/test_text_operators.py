@@ -114,6 +114,21 @@ def test_best_fit_keeps_every_capacity():
             assert offset[own].tolist() == [0, *np.cumsum(lengths[own])[:-1].tolist()]
 
 
+def test_copies_of_a_piece_lie_in_sequences_of_their_own(spark):
+    made = [(i, 0, length, copy) for i, length in enumerate(np.random.default_rng(2).integers(1, 60, 300).tolist()) for copy in range(i % 4)]
+    pieces = spark.createDataFrame(made, "doc_id long, piece int, length long, copy int")
+    places = packing.packed(pieces, 2, tokens=100).collect()
+    assert sorted((r["doc_id"], r["copy"]) for r in places) == sorted((m[0], m[3]) for m in made)
+    held = {}
+    for r in places:
+        held.setdefault(r["sequence_id"], []).append(r)
+    for own in held.values():
+        own.sort(key=lambda r: r["offset"])
+        assert len({r["doc_id"] for r in own}) == len(own) and sum(r["length"] for r in own) <= 100
+        assert [r["offset"] for r in own] == [0, *np.cumsum([r["length"] for r in own])[:-1].tolist()]
+    assert len(held) <= 1.1 * sum(m[2] for m in made) / 100 + 2
+
+
 def test_packed_ids_are_those_of_the_whole_texts(docs, rows):
     from tokenizers import Tokenizer
 
@@ -178,6 +193,17 @@ def test_a_word_that_is_neutral_alone_counts_beside_an_insult(spark):
     assert caught["zorg blim"] > 0.9 and caught["zorg"] < 0.1 and caught["blim"] < 0.1, caught
 
 
+def test_one_insult_is_enough_where_most_texts_hold_several(spark):
+    # Made-up texts and insults for the test.
+    insults, rng, rows = ["grak", "blim", "zorg", "quib"], random.Random(1), []
+    for i in range(3000):
+        rows.append((" ".join([*_words(i, 30), *(rng.sample(insults, 3) if i % 12 == 0 else [])]), int(i % 12 == 0)))
+    model = toxicity.fit_on(spark.createDataFrame(rows, "text string, label int"))
+    table = spark.createDataFrame([(" ".join([*_words(("one", i), 300), insults[i % 4]]),) for i in range(40)] + [(None,), ("",), (" ".join(_words("long", 50_000)),)], "text string")
+    scores = [r["toxicity"] for r in toxicity.with_toxicity(table, model).collect()]
+    assert min(scores[:40]) > 0.5 and max(scores[40:]) < 0.5 and scores[40] == scores[41]
+
+
 def test_basic_counts():
     assert quality_rules.basic_counts("a b c d e x a b c d e\n\na b\na b\n# é".encode())[1:] == (17, 1, 1, 10)
     assert quality_rules.basic_counts(b"") == (0, 0, 0, 0, 0)

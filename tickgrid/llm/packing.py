@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Iterator
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tickgrid.llm.texts import documents, utf8
+from tickgrid.llm.texts import documents, kept_between_tasks, utf8
 
 SEQUENCE_TOKENS = 2048
 #: Pieces that are packed together in one task, about; each such group leaves few sequences part empty.
@@ -72,12 +71,6 @@ class WordTokenizer:
         return np.array([token.id for token in self.model.tokenize(word.lower().decode())], "<u4").tobytes()
 
 
-@cache
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """One for each Python process, so that its next task goes on with the words known."""
-    return WordTokenizer(definition)
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text",
                  tokens: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every document's pieces.
@@ -91,7 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     kind = docs.schema[id_column].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = word_tokenizer(shared.value)
+        encode = kept_between_tasks(shared.value, lambda: WordTokenizer(shared.value))  # the next task goes on with the words known
         for batch in batches:
             for part in range(0, len(batch), 1000):
                 rows = []
@@ -108,22 +101,27 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     )
 
 
-def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray, measure: str = "norm") -> tuple[np.ndarray, np.ndarray]:
+def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray, measure: str = "norm",
+             copies: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and the offset of each piece; ``lengths`` must descend.
 
     ``measure`` picks among the open sequences with room: ``norm`` takes the one whose free
     capacities, as weighted shares, have the smallest norm after the piece is placed;
-    ``dot`` the one whose free capacities best match what the piece needs.
+    ``dot`` the one whose free capacities best match what the piece needs. ``copies`` marks
+    pieces that equal the one before them; no sequence gets two that are equal.
     """
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     free, number, opened, smallest = np.empty((len(lengths) + 1, 3)), np.empty(len(lengths) + 1, np.int64), 0, lengths[-1]
-    used = 0
+    used, before = 0, 0  # the pieces from ``before`` on are equal to this one
     for i, length in enumerate(lengths.tolist()):
+        before = before if copies is not None and copies[i] else i
         need = np.array([length, 1.0, float(length) ** 2])
         left = free[:opened] - need
         share = left / capacity * weights
         score = (share**2).sum(1) if measure == "norm" else -((free[:opened] / capacity) * (need / capacity) * weights).sum(1)
         score[(left < 0).any(1)] = np.inf
+        if before < i:
+            score[np.isin(number[:opened], sequence[before:i])] = np.inf
         at = int(score.argmin()) if opened else -1
         if at < 0 or not np.isfinite(score[at]):
             at, free[opened], number[opened] = opened, capacity, used
@@ -141,7 +139,8 @@ def packed(pieces: DataFrame, groups: int, tokens: int = SEQUENCE_TOKENS, most_d
     """``pieces`` with ``sequence_id`` and ``offset``, each piece's place in a sequence.
 
     Pieces are dealt into ``groups`` by hash and packed group by group; for dense sequences
-    a group should have thousands. Without a limit on documents or attention cost those
+    a group should have thousands. Rows with the same id, piece and length are copies, and no
+    sequence holds a piece twice. Without a limit on documents or attention cost those
     capacities are what ``tokens`` alone allows. Every piece must fit an empty sequence.
     """
     capacity = np.array([tokens, most_documents or tokens, attention_cost or tokens**2], dtype=np.float64)
@@ -152,10 +151,12 @@ def packed(pieces: DataFrame, groups: int, tokens: int = SEQUENCE_TOKENS, most_d
         lengths = rows["length"].to_numpy()
         if lengths[0] > min(capacity[0], capacity[2] ** 0.5):
             raise ValueError(f"a piece of {lengths[0]} tokens exceeds the capacity of a sequence")
-        sequence, offset = best_fit(lengths, capacity, weights, measure)
+        own = rows[["length", "doc_id", "piece"]]
+        copies = (own == own.shift()).fillna(False).all(axis=1).to_numpy(bool)
+        sequence, offset = best_fit(lengths, capacity, weights, measure, copies)
         return rows.assign(sequence_id=(rows["group"].to_numpy(np.int64) << 32) + sequence, offset=offset)
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(max(1, groups))))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", F.monotonically_increasing_id()), F.lit(max(1, groups))))
     schema = StructType([*dealt.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     return dealt.groupBy("group").applyInPandas(pack, schema).drop("group")
 

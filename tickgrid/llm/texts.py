@@ -6,8 +6,9 @@ reach Python as UTF-8 bytes, where ``bytes.split()`` cuts at exactly these chara
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import cache
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,20 @@ def terms(text: bytes, part: int = 1 << 22) -> Iterator[list[bytes]]:
         start = end
 
 
+_kept: dict[Hashable, Any] = {}
+
+
+def kept_between_tasks(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, once for all tasks of one kind that follow each other in a Python process.
+
+    Spark uses its Python processes again, so what was kept for another ``key`` is let go of first.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "documents")
 

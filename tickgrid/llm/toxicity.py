@@ -9,6 +9,7 @@ weights that only add up cannot express.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgrid.llm.texts import LOWER_ASCII, documents, free_names, id_remainder, labelled_sample, utf8
+from tickgrid.llm.texts import LOWER_ASCII, documents, free_names, id_remainder, kept_between_tasks, labelled_sample, utf8
 from tickgrid.session import checkpoint, table
 
 #: Size of the hashed term space.
@@ -27,28 +28,35 @@ TERM_SPACE = 1 << 20
 FIT_ROWS = 20_000
 #: Lengths in bytes of word beginnings that are terms of their own.
 BEGINNINGS = (4, 5, 6)
+#: A term that so many texts hold, nearly all toxic, is learnt as a toxic text of its own too.
+PLAIN_TEXTS = 30
+#: Words whose terms a task remembers before it starts anew.
+KNOWN_WORDS = 300_000
 
 #: ASCII punctuation and digits separate terms.
 _SEPARATED = re.sub(rb"[!-@\[-`{-\x7f]", b" ", LOWER_ASCII[:128]) + LOWER_ASCII[128:]
 
 
 class Terms:
-    """The distinct hashed terms of texts, remembered by word within a task."""
+    """The distinct hashed terms of texts, ascending, remembered by word.
 
-    def __init__(self) -> None:
-        self.known: dict[bytes, tuple[int, ...]] = {}
+    With ``slots`` only terms that have one count. Few words have any of these, so those of
+    many words take little memory.
+    """
+
+    def __init__(self, slots: np.ndarray | None = None) -> None:
+        self.slots, self.known = slots, {}
 
     def __call__(self, text: bytes) -> np.ndarray:
-        known, found = self.known, set()
-        if len(known) > 1_000_000:
-            known.clear()
-        for word in set(text.translate(_SEPARATED).split()):
-            terms = known.get(word)
-            if terms is None:
-                parts = [word, *(b"%d^" % n + word[:n] for n in BEGINNINGS if len(word) >= n)]
-                known[word] = terms = tuple(xxhash.xxh64_intdigest(p) % TERM_SPACE for p in parts)
-            found.update(terms)
-        return np.fromiter(found, np.int32, len(found))
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        words = set(text.translate(_SEPARATED).split())
+        for word in words.difference(self.known):
+            terms = [xxhash.xxh64_intdigest(p) % TERM_SPACE for p in (word, *(b"%d^" % n + word[:n] for n in BEGINNINGS if len(word) >= n))]
+            if self.slots is not None:
+                terms = [t for t in terms if self.slots[t] >= 0]
+            self.known[word] = array("i", terms).tobytes()
+        return np.unique(np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32))
 
 
 @dataclass
@@ -71,7 +79,9 @@ class FactorizationMachine:
 def fit(texts: list[np.ndarray], labels: np.ndarray, chosen: np.ndarray, rank: int = 4, epochs: int = 30, penalty: float = 5e-4) -> FactorizationMachine:
     """Fit by Adam on the logistic loss, over the ``chosen`` terms, which ascend.
 
-    ``texts`` holds each text's terms among them. With one label or none in ``labels`` the
+    ``texts`` holds each text's terms among them. Insults often come together, and could then
+    weigh too little apart; so each term that many texts hold, nearly all of them toxic, is
+    also learnt as a toxic text of its own, once for every fourth of them. With one label or none in ``labels`` the
     score is that label's smoothed share.
     """
     labels = np.asarray(labels, np.float64)
@@ -80,7 +90,12 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, chosen: np.ndarray, rank: i
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     if len(np.unique(labels)) < 2:
         return FactorizationMachine(slots, float(np.log(share / (1 - share))), np.zeros(len(chosen)), np.zeros((len(chosen), rank)))
-    terms, first = slots[np.concatenate(texts)], np.cumsum([0, *map(len, texts)])
+    terms = slots[np.concatenate(texts)]
+    seen, toxic = np.bincount(terms, minlength=len(chosen)), np.bincount(terms, np.repeat(labels, [len(t) for t in texts]), len(chosen))
+    enough = np.flatnonzero((seen >= PLAIN_TEXTS) & (toxic > 0.99 * seen))
+    enough = np.repeat(enough, seen[enough] // 4)
+    texts, labels = [*texts, *chosen[enough, None]], np.append(labels, np.ones(len(enough)))
+    terms, first = np.append(terms, enough), np.cumsum([0, *map(len, texts)])
 
     rng = np.random.default_rng(7)
     m = len(chosen)
@@ -146,7 +161,7 @@ def fit_on(sample: DataFrame, rows: int = FIT_ROWS) -> FactorizationMachine:
     def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         terms = Terms()
         for texts in batches:
-            yield pd.Series([np.sort(terms(t)).tobytes() for t in texts], dtype=object)
+            yield pd.Series([terms(t).tobytes() for t in texts], dtype=object)
 
     texts = sample.select("label", hashed(utf8("text")).alias("terms"))
     texts = checkpoint(texts.groupBy("terms").agg(F.max("label").alias("label"))).withColumn("order", F.xxhash64("terms"))
@@ -194,7 +209,8 @@ def with_toxicity(docs: DataFrame, model: FactorizationMachine, column: str = "t
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        terms, machine = Terms(), shared.value
+        machine = shared.value
+        terms = kept_between_tasks(np.flatnonzero(machine.slots >= 0).tobytes(), lambda: Terms(machine.slots))
         for texts in batches:
             yield pd.Series([machine.score(terms(t)) for t in texts], dtype="float64")
 
