@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import string
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -24,7 +25,7 @@ SEQUENCE_TOKENS = 2048
 #: Pieces that are packed together in one task, about; each such group leaves few sequences part empty.
 GROUP = 8192
 #: Words whose ids a process remembers before it lets go of those that did not come again; it holds up to twice as many.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
 MARKS = string.punctuation.encode()
 
 
@@ -65,10 +66,10 @@ class WordTokenizer:
             if marks and marks not in self.known:
                 self.known[marks] = self.encoded(marks)
             return self.letters(start) + (self.known[marks] if marks else b"")
-        return np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
 
     def letters(self, word: bytes) -> bytes:
-        return np.array([token.id for token in self.model.tokenize(word.lower().decode())], "<u4").tobytes()
+        return array("I", [token.id for token in self.model.tokenize(word.lower().decode())]).tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text",
