@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.functions.stats import pearson_columns
+from tickgrid.session import materialize, run_folder
 from tickgrid.operators.series import CHUNK_BUCKETS, simple_return, with_following, with_previous
 
 # Largest pair table broadcast to the join with close series; larger ones shuffle.
@@ -89,20 +90,20 @@ def align_common(closes: DataFrame, pairs: DataFrame | None = None,
 
 
 def pair_returns(aligned: DataFrame, series_keys: Sequence[str] = ("width_ms",), order: str = "bucket",
-                 keep_first: bool = False, chunk: int | None = CHUNK_BUCKETS) -> DataFrame:
+                 keep_first: bool = False, chunk: int | None = CHUNK_BUCKETS, keep_chunk: bool = False) -> DataFrame:
     """Returns of both sides between consecutive common buckets of each pair's series.
 
     ``aligned`` has ``sec1, sec2, *series_keys, order, close1, close2``. A step whose
     denominator is zero on either side gets NULL returns and is dropped unless
     ``keep_first`` is set, which keeps every aligned row (first rows with NULLs), so a
-    following aggregate still sees each pair. ``chunk`` is passed to ``with_previous``.
+    following aggregate still sees each pair. ``chunk`` and ``keep_chunk`` are passed to ``with_previous``.
     """
     keys = ["sec1", "sec2", *series_keys]
-    prev = with_previous(aligned, keys, order, ["close1", "close2"], chunk=chunk)
+    prev = with_previous(aligned, keys, order, ["close1", "close2"], chunk=chunk, keep_chunk=keep_chunk)
     r1 = simple_return("close1", "prev_close1")
     r2 = simple_return("close2", "prev_close2")
     valid = r1.isNotNull() & r2.isNotNull()
-    out = prev.select(*keys, order, F.when(valid, r1).alias("r1"), F.when(valid, r2).alias("r2"))
+    out = prev.select(*keys, order, *["_chunk"] * keep_chunk, F.when(valid, r1).alias("r1"), F.when(valid, r2).alias("r2"))
     return out if keep_first else out.where(F.col("r1").isNotNull())
 
 
@@ -116,12 +117,11 @@ def pair_correlations(closes: DataFrame, pairs: DataFrame | None, widths_ms: Seq
 
     Every pair of ``pairs`` (or, when None, every pair of symbols present in
     ``closes``) gets one row per width, ``n = 0`` and NULL when nothing aligns. The
-    closes are materialised once in the shared checkpoint folder, since both sides of
+    closes are stored once in the shared checkpoint folder, since both sides of
     the alignment and the pair list read them.
     """
-    closes = closes.select("symbol", "width_ms", "bucket", "close")
-    aligned = align_common(closes, pairs)
-    rets = pair_returns(aligned, ["width_ms"], keep_first=True)
+    closes = stored_closes(closes)
+    rets = pair_returns(align_common(closes, pairs), ["width_ms"])
     stats = correlate(rets, ["sec1", "sec2", "width_ms"])
     if pairs is None:
         wanted = all_symbol_pairs(closes.select("symbol"))
@@ -133,6 +133,11 @@ def pair_correlations(closes: DataFrame, pairs: DataFrame | None, widths_ms: Seq
                       F.col("correlation"))
 
 
+def stored_closes(closes: DataFrame) -> DataFrame:
+    """``symbol, width_ms, bucket, close``, computed once for all that read them, so trades are scanned once."""
+    return materialize(closes.select("symbol", "width_ms", "bucket", "close"), run_folder(closes.sparkSession, "closes"))
+
+
 def all_symbol_pairs(symbols: DataFrame, blocks: int = 64, symbol: str = "symbol") -> DataFrame:
     """Every unordered pair ``sec1 < sec2`` of the distinct symbols, built by equi-joins.
 
@@ -156,7 +161,8 @@ def lagged_correlations(returns: DataFrame, pairs: DataFrame, widths_ms: Sequenc
                         shifts: Sequence[int] = (0, 1, 2)) -> DataFrame:
     """Correlation per pair, width and shift: ``r1[t]`` with ``r2[t + s]`` over the valid returns.
 
-    ``returns`` holds valid return pairs ``sec1, sec2, width_ms, bucket, r1, r2``,
+    ``returns`` holds valid return pairs ``sec1, sec2, width_ms, bucket, r1, r2``, with or
+    without the ``_chunk`` that spares another shuffle,
     indexed ``t = 1..N`` in bucket order; shift ``s`` pairs ``r1[t]`` with the ``r2`` of
     the row ``s`` places later, read with the chunked following-rows operator. Returns
     ``sec1, sec2, width_ms, shift, n, correlation`` for every pair, width and shift.
@@ -166,7 +172,7 @@ def lagged_correlations(returns: DataFrame, pairs: DataFrame, widths_ms: Sequenc
         raise ValueError("shifts must be non-negative")
     keys = ["sec1", "sec2", "width_ms"]
     ahead = max(shifts)
-    base = returns.select(*keys, "bucket", "r1", "r2")
+    base = returns.select(*keys, "bucket", "r1", "r2", *[c for c in returns.columns if c == "_chunk"])
     if ahead > 0:
         base = with_following(base, keys, "bucket", "r2", ahead, name="_next")
         later = F.array(F.col("r2"), *[F.get(F.col("_next"), k) for k in range(ahead)])

@@ -4,7 +4,8 @@ A window ``partitionBy(key).orderBy(bucket)`` sends a key's whole series to one
 and a series grows with the time span of the data. Here the bucket axis is cut into
 chunks of ``chunk`` bucket numbers: windows run per ``(key, chunk)``, and a small
 per-chunk summary (one row per non-empty chunk) carries counts and last rows across
-chunk edges. A task therefore never holds more than one chunk of one key.
+chunk edges. A task therefore never holds more than one chunk of one key. Rows with a
+null key or order belong to no series and are left out.
 """
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ def with_position(
     counts = d.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = _join_on(local, offsets, [*keys, "_chunk"], "inner")
+    joined = local.join(offsets, [*keys, "_chunk"])
     return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name))
 
 
@@ -104,12 +105,14 @@ def with_previous(
     columns: Sequence[str],
     prefix: str = "prev_",
     chunk: int | None = CHUNK_BUCKETS,
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for ``order`` and each column: the values of the previous row of the key.
 
     The first row of a key gets NULLs. ``order`` is an integer column unique within a key.
     ``chunk=None`` uses one plain window per key, for series whose length is bounded by
-    construction (such as the buckets of a single day).
+    construction (such as the buckets of a single day). With ``keep_chunk`` the rows keep the column
+    ``_chunk``, by which they lie together for :func:`with_following`.
     """
     keys = list(keys)
     if chunk is None:
@@ -121,10 +124,11 @@ def with_previous(
     d = d.withColumn("_prev", F.lag("_row").over(Window.partitionBy(*keys, "_chunk").orderBy(order)))
     last = _by_chunk(df, keys, order, chunk).groupBy(*keys, "_chunk").agg(F.max(row).alias("_last"))
     carry = last.select(*keys, "_chunk", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_carry"))
-    joined = _join_on(d, carry, [*keys, "_chunk"], "left")
+    joined = d.join(carry, [*keys, "_chunk"])
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return joined.select(
         *df.columns,
+        *["_chunk"] * keep_chunk,
         prev["_o"].alias(prefix + order),
         *[prev[c].alias(prefix + c) for c in columns],
     )
@@ -144,12 +148,13 @@ def with_following(
     Within a chunk the values come from ``lead``; for the last rows of a chunk they come
     from the first rows of the following chunks, gathered per chunk into a small summary.
     Every non-empty chunk holds at least one row, so ``count`` following chunks suffice.
+    Rows that come with a ``_chunk`` from :func:`with_previous` aren't shuffled again.
     """
     keys = list(keys)
     if count < 1:
         raise ValueError("count must be at least 1")
     w = Window.partitionBy(*keys, "_chunk").orderBy(order)
-    d = _by_chunk(df, keys, order, chunk)
+    d = df if "_chunk" in df.columns else _by_chunk(df, keys, order, chunk)
     d = d.select(
         "*",
         F.row_number().over(w).alias("_pos"),
@@ -160,37 +165,23 @@ def with_following(
              .agg(F.sort_array(F.collect_list(F.struct("_pos", F.col(column).alias("_v")))).alias("_h")))
     ahead = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(1, count)
     tails = heads.select(*keys, "_chunk", F.flatten(F.collect_list("_h").over(ahead)).alias("_t"))
-    joined = _join_on(d, tails, [*keys, "_chunk"], "left")
+    joined = d.join(tails, [*keys, "_chunk"])
     values = []
     for s in range(1, count + 1):
         past_end = F.col("_pos") + s - F.col("_cnt")
         from_tail = F.get(F.col("_t"), (past_end - 1).cast("int"))["_v"]
         values.append(F.when(past_end <= 0, F.get(F.col("_in"), s - 1)).otherwise(from_tail))
-    return joined.select(*df.columns, F.array(*values).alias(name))
-
-
-def _join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
-    """Join on null-safe equality of ``cols``, keeping the left side's columns.
-
-    Null-safe equality lets Spark infer no extra filter on one input only, so both
-    branches above a shared shuffle stay identical and the shuffle is reused.
-    """
-    r = right.select(*[F.col(c).alias("_r" + c) for c in cols],
-                     *[F.col(c) for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col("_r" + c))
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*["_r" + c for c in cols])
+    return joined.select(*[c for c in df.columns if c != "_chunk"], F.array(*values).alias(name))
 
 
 def _by_chunk(df: DataFrame, keys: list[str], order: str, chunk: int) -> DataFrame:
     """``df`` with its ``_chunk`` column, hash-partitioned by ``(keys, _chunk)``.
 
     The window and the per-chunk summary both read this one shuffle (Spark reuses the
-    identical exchange), so the input is computed and shuffled once.
+    identical exchange), and they are joined where they lie, so the input is computed and
+    shuffled once. Null keys go first, as a join would otherwise filter only one of the two.
     """
-    return df.withColumn("_chunk", floor_div(F.col(order), chunk)).repartition(*keys, "_chunk")
+    return df.dropna(subset=[*keys, order]).withColumn("_chunk", floor_div(F.col(order), chunk)).repartition(*keys, "_chunk")
 
 
 def simple_return(price: str, previous: str) -> F.Column:

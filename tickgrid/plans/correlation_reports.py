@@ -106,15 +106,15 @@ def lagged_correlations(spark: SparkSession, tables_dir: str, list_name: str = "
     """Return correlation per requested pair, width and shift of the second side."""
     pairs, trades = _requested(spark, tables_dir, list_name)
     closes = series.close_series(trades, list(widths_ms), origin)
-    rets = corr.pair_returns(corr.align_common(closes, pairs), ["width_ms"])
+    rets = corr.pair_returns(corr.align_common(closes, pairs), ["width_ms"], keep_chunk=True)
     return corr.lagged_correlations(rets, pairs, list(widths_ms), shifts)
 
 
 def lagged_correlations_all_pairs(spark: SparkSession, tables_dir: str, widths_ms: Sequence[int] = (60_000, 300_000),
                                   shifts: Sequence[int] = (0, 1, 2), origin: str = ORIGIN) -> DataFrame:
     """Lagged return correlation of every pair of traded symbols, to find symbols that follow others."""
-    closes = series.close_series(_trades(spark, tables_dir), list(widths_ms), origin)
-    rets = corr.pair_returns(corr.align_common(closes), ["width_ms"])
+    closes = corr.stored_closes(series.close_series(_trades(spark, tables_dir), list(widths_ms), origin))
+    rets = corr.pair_returns(corr.align_common(closes), ["width_ms"], keep_chunk=True)
     return corr.lagged_correlations(rets, corr.all_symbol_pairs(closes), list(widths_ms), shifts)
 
 
@@ -264,9 +264,9 @@ SELECT width_ms, rank::INTEGER AS rank, sec1, sec2, n, correlation FROM (
   FROM ({ALL_PAIRS_CORRELATION_SQL}) WHERE correlation IS NOT NULL AND n >= 30)
 WHERE rank <= 10"""
 
-def _lagged_sql(pairs: str, symbols: str) -> str:
+def lagged_sql(pairs: str, symbols: str, widths: str = "60000, 300000", session: tuple[int, int] = (36000000, 64800000)) -> str:
     return f"""
-WITH c AS ({closes_sql("60000, 300000", symbols=symbols)}),
+WITH c AS ({closes_sql(widths, session, symbols)}),
 p AS ({pairs}),
 al AS (SELECT p.sec1, p.sec2, a.width_ms, a.bucket, a.close AS c1, b.close AS c2
        FROM p JOIN c a ON a.symbol = p.sec1 JOIN c b ON b.symbol = p.sec2 AND b.width_ms = a.width_ms
@@ -284,13 +284,13 @@ st AS (SELECT sec1, sec2, width_ms, shift, count(*) AS n, covar_pop(r1, r2) AS c
 SELECT p.sec1, p.sec2, w.width_ms, s.shift::INTEGER AS shift, coalesce(st.n, 0)::BIGINT AS n,
        CASE WHEN st.n >= 2 AND s1 > 1e-12 * m1 AND s2 > 1e-12 * m2
             THEN greatest(-1.0, least(1.0, cv / (s1 * s2))) END AS correlation
-FROM p, (SELECT unnest([60000, 300000])::BIGINT AS width_ms) w, s
+FROM p, (SELECT unnest([{widths}])::BIGINT AS width_ms) w, s
 LEFT JOIN st ON st.sec1 = p.sec1 AND st.sec2 = p.sec2 AND st.width_ms = w.width_ms AND st.shift = s.shift"""
 
 
-LAGGED_CORRELATIONS_SQL = _lagged_sql(_pairs_sql("a.list_name = 'front'"), _FRONT)
+LAGGED_CORRELATIONS_SQL = lagged_sql(_pairs_sql("a.list_name = 'front'"), _FRONT)
 
-LAGGED_CORRELATIONS_ALL_PAIRS_SQL = _lagged_sql(_TRADED_PAIRS, "TRUE")
+LAGGED_CORRELATIONS_ALL_PAIRS_SQL = lagged_sql(_TRADED_PAIRS, "TRUE")
 
 DAILY_PAIR_CORRELATION_SQL = f"""
 WITH d AS (SELECT symbol, moment, deal_id, price, epoch_ms(moment) % 86400000 AS msd FROM deals
