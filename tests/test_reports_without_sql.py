@@ -5,7 +5,8 @@ import math
 import numpy as np
 
 from oracle import duck_rows
-from tickgrid.plans import job_reports, matrix_reports
+from tickgrid.operators.matrix import symmetric_power_iteration
+from tickgrid.plans import correlation_reports, job_reports, matrix_reports
 
 
 def test_power_iteration_on_stored_mixer_matches_numpy(spark, odd_dir):
@@ -24,6 +25,35 @@ def test_power_iteration_on_stored_mixer_matches_numpy(spark, odd_dir):
     assert vec.shape == (n,) and np.allclose(vec, x, rtol=1e-9, atol=1e-12)
 
 
+def test_market_factor_matches_numpy(spark, odd_dir):
+    weights = {r.symbol: r.weight for r in correlation_reports.market_factor(spark, odd_dir).collect()}
+    _, pairs = duck_rows(odd_dir, correlation_reports.ALL_PAIRS_CORRELATION_SQL)
+    names = sorted({s for p in pairs for s in p[:2]})
+    r = np.eye(len(names))
+    for a, b, width, n, correlation in pairs:
+        if width == 300_000 and n >= 30 and correlation is not None:
+            i, j = names.index(a), names.index(b)
+            r[i, j] = r[j, i] = correlation
+    x = np.ones(len(names))
+    for _ in range(50):
+        y = r @ x
+        x = y / np.abs(y).max()
+    assert sorted(weights) == names and np.count_nonzero(r) > 2 * len(names)
+    assert np.allclose([weights[s] for s in names], x, rtol=1e-9, atol=1e-9)
+
+
+def test_half_a_symmetric_matrix_is_enough(spark):
+    half = spark.createDataFrame([("a", "a", 1.0), ("b", "a", 2.0), ("b", "c", -1.0), ("c", "c", 3.0)], "i string, j string, value double")
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",), ("alone",)], "i string")
+    got = {r.i: r.x for r in symmetric_power_iteration(half, nodes, 3).collect()}
+    m, x = np.array([[1.0, 2, 0, 0], [2, 0, -1, 0], [0, -1, 3, 0], [0, 0, 0, 0]]), np.ones(4)
+    for _ in range(3):
+        x = m @ x / np.abs(m @ x).max()
+    assert np.allclose([got[i] for i in ("a", "b", "c", "alone")], x)
+    none = symmetric_power_iteration(half.where("false"), nodes, 3).collect()
+    assert len(none) == 4 and {r.x for r in none} == {None}
+
+
 def test_correlation_lines_round_trip(spark, odd_dir):
     rows = {(r.sec1, r.sec2, r.width_ms): r.correlation
             for r in job_reports.correlation_job(spark, odd_dir).collect()}

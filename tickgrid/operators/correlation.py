@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.functions.stats import pearson_columns
-from tickgrid.session import materialize, run_folder
 from tickgrid.operators.series import CHUNK_BUCKETS, simple_return, with_following, with_previous
+from tickgrid.session import materialize, run_folder
 
 # Largest pair table broadcast to the join with close series; larger ones shuffle.
 MAX_BROADCAST_PAIRS = 200_000
@@ -121,8 +121,7 @@ def pair_correlations(closes: DataFrame, pairs: DataFrame | None, widths_ms: Seq
     the alignment and the pair list read them.
     """
     closes = stored_closes(closes)
-    rets = pair_returns(align_common(closes, pairs), ["width_ms"])
-    stats = correlate(rets, ["sec1", "sec2", "width_ms"])
+    stats = traded_pair_correlations(closes, pairs)
     if pairs is None:
         wanted = all_symbol_pairs(closes.select("symbol"))
     else:
@@ -133,6 +132,11 @@ def pair_correlations(closes: DataFrame, pairs: DataFrame | None, widths_ms: Seq
                       F.col("correlation"))
 
 
+def traded_pair_correlations(closes: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`pair_correlations` for pairs with at least one return."""
+    return correlate(pair_returns(align_common(closes, pairs), ["width_ms"]), ["sec1", "sec2", "width_ms"])
+
+
 def stored_closes(closes: DataFrame) -> DataFrame:
     """``symbol, width_ms, bucket, close``, computed once for all that read them, so trades are scanned once."""
     return materialize(closes.select("symbol", "width_ms", "bucket", "close"), run_folder(closes.sparkSession, "closes"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tickgrid.operators import correlation as corr
 from tickgrid.operators import series
 from tickgrid.operators.filters import filter_symbols
-from tickgrid.session import table
+from tickgrid.operators.matrix import symmetric_power_iteration
+from tickgrid.session import checkpoint, table
 
 ORIGIN = "2025-02-03 10:00:00"
 
@@ -139,6 +140,22 @@ def strongest_pairs(spark: SparkSession, tables_dir: str, top: int = 10, min_n:
     return ranked.select("width_ms", F.col("rank").cast("int").alias("rank"), "sec1", "sec2", "n", "correlation")
 
 
+def market_factor(spark: SparkSession, tables_dir: str, width_ms: int = 300_000, min_n: int = 30, steps: int = 50,
+                  origin: str = ORIGIN) -> DataFrame:
+    """How strongly each traded symbol moves with all others: ``symbol, weight``.
+
+    The weights are the direction that repeated products with the matrix of all return
+    correlations approach, scaled so that the largest is 1 or -1. Pairs with fewer than ``min_n``
+    returns, or without a coefficient, count as uncorrelated.
+    """
+    closes = corr.stored_closes(series.close_series(_trades(spark, tables_dir), [width_ms], origin))
+    symbols = checkpoint(closes.select(F.col("symbol").alias("i")).distinct())
+    found = corr.traded_pair_correlations(closes).where((F.col("n") >= min_n) & (F.col("correlation") != 0))
+    alone = symbols.select("i", F.col("i").alias("j"), F.lit(1.0).alias("value"))
+    half = checkpoint(found.select(F.col("sec1").alias("i"), F.col("sec2").alias("j"), F.col("correlation").alias("value")).unionByName(alone))
+    return symmetric_power_iteration(half, symbols, steps).select(F.col("i").alias("symbol"), F.col("x").alias("weight"))
+
+
 def daily_pair_correlation(spark: SparkSession, tables_dir: str, list_name: str = "front",
                            width_ms: int = 60_000) -> DataFrame:
     """Return correlation of each requested pair for every day on which both symbols trade.
