@@ -23,9 +23,9 @@ from tickgrid.llm.texts import documents, kept_between_tasks, utf8
 
 SEQUENCE_TOKENS = 2048
 #: Pieces that are packed together in one task, about; each such group leaves few sequences part empty.
-GROUP = 8192
+GROUP = 4096
 #: Words whose ids a process remembers before it lets go of those that did not come again; it holds up to twice as many.
-MEMO_WORDS = 200_000
+MEMO_WORDS = 150_000
 MARKS = string.punctuation.encode()
 
 
@@ -148,6 +148,7 @@ def packed(pieces: DataFrame, groups: int, tokens: int = SEQUENCE_TOKENS, most_d
     weights = np.array([1.0, 0.01, 0.01])
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        kept_between_tasks("packing", object)  # lets go of the words of tokenising tasks
         rows = rows.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
         lengths = rows["length"].to_numpy()
         if lengths[0] > min(capacity[0], capacity[2] ** 0.5):
