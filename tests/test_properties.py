@@ -133,3 +133,28 @@ def test_fixed_position_decoding_matches_python(spark, specs):
     got = {r.line_no: (r.reason, r.symbol, r.ts, r.deal_id, r.price) if r.reason is None else (r.reason,)
            for r in tf.decode(df, {k: F.lit(v) for k, v in tf.DEFAULT_POSITIONS.items()}).collect()}
     assert got == {k + 1: _py_decode(ln) for k, ln in enumerate(lines)}
+
+
+report = st.tuples(trade, st.integers(min_value=-1, max_value=40), st.integers(min_value=0, max_value=3))
+
+
+def _brute_volume_bars(rows, size):
+    last = {}
+    for (s, m, i, p), volume, minutes in rows:
+        if SESSION[0] <= (m - DAY) // dt.timedelta(milliseconds=1) <= SESSION[1] and volume >= 1:
+            last[s, m, i] = max(last.get((s, m, i), (-1,)), (minutes, p, volume))
+    before, bars = {}, {}
+    for (s, m, _), (_, p, volume) in sorted(last.items()):
+        bars.setdefault((s, before.get(s, 0) // size), []).append((m, p, volume))
+        before[s] = before.get(s, 0) + volume
+    return {k: (v[0][0], v[-1][0], v[0][1], max(p for _, p, _ in v), min(p for _, p, _ in v), v[-1][1], sum(n for *_, n in v), len(v))
+            for k, v in bars.items()}
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(report, min_size=1, max_size=30), st.sampled_from([1, 10, 50]), st.sampled_from([3_600_000, 600_000_000]))
+def test_volume_candles_match_brute_force(spark, rows, size, chunk_ms):
+    flat = [(*t, volume, DAY + dt.timedelta(minutes=minutes)) for t, volume, minutes in rows]
+    df = spark.createDataFrame(flat, "symbol string, moment timestamp_ntz, deal_id long, price double, volume long, recv_ts timestamp_ntz")
+    got = candles.volume_candles(df, size, chunk_ms=chunk_ms).collect()
+    assert {(r.symbol, r.bar): tuple(r)[2:] for r in got} == _brute_volume_bars(rows, size)

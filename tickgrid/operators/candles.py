@@ -14,10 +14,10 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickgrid.functions.timecols import epoch_millis
+from tickgrid.functions.timecols import epoch_millis, floor_div, floor_millis
 from tickgrid.operators.buckets import (
     bucket_by_session,
     bucket_from_origin,
@@ -29,6 +29,9 @@ from tickgrid.operators.filters import filter_session, priced
 OHLC = ["open", "high", "low", "close"]
 STATE = ["open_key", "close_key", "high", "low"]
 
+# Span of time over which one task counts a symbol's volume.
+VOLUME_CHUNK_MS = 600_000
+
 
 def deal_key(ts: str = "moment", deal_id: str = "deal_id", price: str = "price") -> Column:
     """The ordering key of a trade: moment, then deal id, then price."""
@@ -158,3 +161,37 @@ def resample_candles(
         F.min("low").alias("low"),
         F.max_by("close", "_fine").alias("close"),
     )
+
+
+def volume_candles(trades: DataFrame, bar_volume: int, time_from: int = 1000, time_to: int = 1800,
+                   arrival: str = "recv_ts", chunk_ms: int = VOLUME_CHUNK_MS) -> DataFrame:
+    """Candles cut after every ``bar_volume`` traded contracts, counted per symbol across all days.
+
+    A trade belongs to the bar in which it begins: the volume of all earlier trades divided by
+    ``bar_volume``, so a large one can leave bars empty. Trades without moment, price or a
+    positive volume are ignored. Of several reports of a trade (same symbol, moment and deal id)
+    the one that arrived last counts. Returns ``symbol, bar, first_moment, last_moment, open,
+    high, low, close, volume, deals``.
+
+    A symbol's volume is summed up per ``chunk_ms`` of time first, so that the
+    trades of a busy symbol are numbered in many tasks, after a single shuffle.
+    """
+    if bar_volume < 1:
+        raise ValueError("bar_volume must be at least 1")
+    chunk = ["symbol", "_chunk"]
+    kept = filter_session(priced(trades), time_from, time_to).where(F.col("volume") >= 1)
+    kept = kept.select("symbol", "moment", "deal_id", "price", "volume", arrival)
+    kept = kept.withColumn("_chunk", floor_div(floor_millis("moment"), chunk_ms)).dropna(subset=["symbol"]).repartition(*chunk)
+    last = F.max(F.struct(arrival, "price", "volume")).alias("_last")
+    final = kept.groupBy(*chunk, "moment", "deal_id").agg(last).select(*chunk, "moment", "deal_id", "_last.price", "_last.volume")
+
+    earlier = Window.partitionBy("symbol").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = final.groupBy(*chunk).agg(F.sum("volume").alias("_sum"))
+    before = sums.select(*chunk, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*chunk).orderBy("moment", "deal_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = final.withColumn("_within", F.coalesce(F.sum("volume").over(within), F.lit(0))).join(before, chunk)
+    bars = placed.withColumn("bar", floor_div(F.col("_before") + F.col("_within"), bar_volume)).groupBy("symbol", "bar").agg(
+        *state_aggs(), F.sum("volume").alias("volume"), F.count("*").alias("deals"))
+    return bars.select(
+        "symbol", "bar", F.col("open_key.moment").alias("first_moment"), F.col("close_key.moment").alias("last_moment"),
+        F.col("open_key.price").alias("open"), "high", "low", F.col("close_key.price").alias("close"), "volume", "deals")

@@ -130,6 +130,11 @@ def candle_revisions(spark: SparkSession, tables_dir: str, width_ms: int = 3_600
         "symbol", "start", *[f"published_{c}" for c in prices], *prices)
 
 
+def volume_candles(spark: SparkSession, tables_dir: str, bar_volume: int = 1000) -> DataFrame:
+    """Candles of 1,000 traded contracts each, so that busy and quiet hours weigh alike."""
+    return candles.volume_candles(_deals(spark, tables_dir), bar_volume)
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names). Tests run
 # each statement next to the Spark report of the same name and compare the rows.
 
@@ -215,3 +220,17 @@ SELECT f.symbol, f.start, p.open AS published_open, p.high AS published_high, p.
 FROM f LEFT JOIN p ON p.symbol = f.symbol AND p.start = f.start
 WHERE (p.open, p.high, p.low, p.close) IS DISTINCT FROM (f.open, f.high, f.low, f.close)
 """
+
+VOLUME_CANDLES_SQL = """
+WITH d AS (SELECT symbol, moment, deal_id, price, volume FROM deals
+           WHERE moment IS NOT NULL AND price IS NOT NULL AND volume >= 1
+             AND epoch_ms(moment) % 86400000 BETWEEN 36000000 AND 64800000
+           QUALIFY row_number() OVER (PARTITION BY symbol, moment, deal_id
+                                      ORDER BY recv_ts DESC NULLS LAST, price DESC, volume DESC) = 1),
+b AS (SELECT *, coalesce(sum(volume) OVER (PARTITION BY symbol ORDER BY moment, deal_id
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT // 1000 AS bar FROM d)
+SELECT symbol, bar, min(moment) AS first_moment, max(moment) AS last_moment, arg_min(price, (moment, deal_id)) AS open,
+       max(price) AS high, min(price) AS low, arg_max(price, (moment, deal_id)) AS close,
+       sum(volume)::BIGINT AS volume, count(*) AS deals
+FROM b GROUP BY symbol, bar
+"""

@@ -69,11 +69,11 @@ FROM f LEFT JOIN a USING (file_path)"""
 _FIELDS = "string_split({clean}, ',')".format(clean=_CLEAN)
 
 
-def _decoded_sql(positions: str) -> str:
+def decoded_sql(positions: str, key: str = "file_path") -> str:
     return f"""
 WITH lay AS ({positions}),
-b AS (SELECT d.file_path, d.line_no, d.line, {_FIELDS} AS f, lay.* EXCLUDE (file_path)
-      FROM deal_files d JOIN lay USING (file_path)
+b AS (SELECT d.file_path, d.line_no, d.line, {_FIELDS} AS f, lay.* EXCLUDE ({key})
+      FROM deal_files d JOIN lay USING ({key})
       WHERE NOT {_CLEAN} LIKE '#%' AND NOT regexp_full_match({_CLEAN}, ' *')),
 v AS (SELECT *, f[symbol_pos + 1] AS sym, {_MOMENT.format(m='f[moment_pos + 1]')} AS ts,
              {_ID.format(v='f[deal_id_pos + 1]')} AS did, {_PRICE.format(v='f[price_pos + 1]')} AS px,
@@ -84,13 +84,13 @@ SELECT *, CASE WHEN conflicting THEN 'conflicting_header' WHEN missing THEN 'mis
 
 
 TRADE_LINE_QUARANTINE_SQL = f"""
-SELECT file_path, line_no, reason, line FROM ({_decoded_sql(FILE_HEADER_LAYOUTS_SQL)}) WHERE reason IS NOT NULL"""
+SELECT file_path, line_no, reason, line FROM ({decoded_sql(FILE_HEADER_LAYOUTS_SQL)}) WHERE reason IS NOT NULL"""
 
 DECODED_TRADES_SQL = f"""
 SELECT file_path, line_no, sym AS symbol, ts, did AS deal_id, px AS price
-FROM ({_decoded_sql(FILE_HEADER_LAYOUTS_SQL)}) WHERE reason IS NULL"""
+FROM ({decoded_sql(FILE_HEADER_LAYOUTS_SQL)}) WHERE reason IS NULL"""
 
 DECODE_TRADE_LINES_SQL = f"""
-SELECT file_path, line_no, sym AS symbol, ts, did AS deal_id, px AS price FROM ({_decoded_sql(
+SELECT file_path, line_no, sym AS symbol, ts, did AS deal_id, px AS price FROM ({decoded_sql(
     "SELECT DISTINCT file_path, 0 AS symbol_pos, 2 AS moment_pos, 3 AS deal_id_pos, 4 AS price_pos, "
     "FALSE AS conflicting FROM deal_files")}) WHERE reason IS NULL"""
