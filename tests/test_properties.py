@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tickgrid.operators import candles, correlation as corr
+from tickgrid.operators import candles, correlation as corr, ticks
 
 DAY = dt.datetime(2025, 2, 3)
 SESSION = (10 * 3_600_000, 18 * 3_600_000)
@@ -158,3 +158,30 @@ def test_volume_candles_match_brute_force(spark, rows, size, chunk_ms):
     df = spark.createDataFrame(flat, "symbol string, moment timestamp_ntz, deal_id long, price double, volume long, recv_ts timestamp_ntz")
     got = candles.volume_candles(df, size, chunk_ms=chunk_ms).collect()
     assert {(r.symbol, r.bar): tuple(r)[2:] for r in got} == _brute_volume_bars(rows, size)
+
+
+def _brute_ticks(rows, a, b):
+    returns = {}
+    for s in (a, b):
+        last = {}
+        for sym, m, i, p in rows:
+            if sym == s and SESSION[0] <= (m - DAY) // dt.timedelta(milliseconds=1) <= SESSION[1]:
+                last[m] = max(last.get(m, (0,)), (i, p))
+        ticks = sorted((m, p) for m, (_, p) in last.items())
+        returns[s] = [(m, n, (q - p) / p) for (m, p), (n, q) in zip(ticks, ticks[1:]) if p]
+    both = [x[2] * y[2] for x in returns[a] for y in returns[b] if x[0] < y[1] and y[0] < x[1]]
+    size = math.sqrt(sum(x[2] ** 2 for x in returns[a]) * sum(y[2] ** 2 for y in returns[b]))
+    return len(both), sum(both) / size if both and size else None
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(trade, min_size=1, max_size=40), st.sampled_from([60_000_000, 3_600_000_000, 10**12]))
+def test_tick_correlations_match_brute_force(spark, rows, chunk_us):
+    df = spark.createDataFrame(rows, "symbol string, moment timestamp_ntz, deal_id long, price double")
+    pairs = spark.createDataFrame([("A", "B"), ("A", "a"), ("A", "never traded")], "sec1 string, sec2 string")
+    got = ticks.tick_correlations(df, pairs, chunk_us=chunk_us).collect()
+    assert len(got) == 3
+    for r in got:
+        n, value = _brute_ticks(rows, r.sec1, r.sec2)
+        assert r.n == n and (r.correlation is None) == (value is None)
+        assert value is None or math.isclose(r.correlation, value, rel_tol=1e-9, abs_tol=1e-9)

@@ -16,6 +16,7 @@ from tickgrid.operators import correlation as corr
 from tickgrid.operators import series
 from tickgrid.operators.filters import filter_symbols
 from tickgrid.operators.matrix import symmetric_power_iteration
+from tickgrid.operators.ticks import tick_correlations
 from tickgrid.session import checkpoint, table
 
 ORIGIN = "2025-02-03 10:00:00"
@@ -177,6 +178,12 @@ def daily_pair_correlation(spark: SparkSession, tables_dir: str, list_name: str
         "sec1", "sec2", "trade_date", F.coalesce("n", F.lit(0).cast("long")).alias("n"), "correlation")
 
 
+def tick_return_correlations(spark: SparkSession, tables_dir: str, list_name: str = "front") -> DataFrame:
+    """Return correlation of each requested pair from every trade, for symbols that seldom trade at once."""
+    pairs, trades = _requested(spark, tables_dir, list_name)
+    return tick_correlations(trades, pairs)
+
+
 def watchlist_correlations(spark: SparkSession, tables_dir: str,
                            widths_ms: Sequence[int] = (60_000, 300_000), origin: str = ORIGIN) -> DataFrame:
     """The correlation job for every stored watchlist at once: each distinct pair is computed once."""
@@ -332,3 +339,19 @@ SELECT sec1, sec2, trade_date, coalesce(n, 0)::BIGINT AS n,
 FROM (SELECT DISTINCT p.sec1, p.sec2, a.trade_date FROM p JOIN c a ON a.symbol = p.sec1
       JOIN c b ON b.symbol = p.sec2 AND b.trade_date = a.trade_date)
 LEFT JOIN st USING (sec1, sec2, trade_date)"""
+
+TICK_RETURN_CORRELATIONS_SQL = f"""
+WITH t AS (SELECT symbol, moment, arg_max(price, (deal_id, price)) AS price FROM deals
+           WHERE moment IS NOT NULL AND price IS NOT NULL AND {_FRONT}
+             AND epoch_ms(moment) % 86400000 BETWEEN 36000000 AND 64800000 GROUP BY symbol, moment),
+s AS (SELECT symbol, lag(moment) OVER w AS a, moment AS b, price, lag(price) OVER w AS p FROM t
+      WINDOW w AS (PARTITION BY symbol ORDER BY moment)),
+r AS (SELECT symbol, a, b, (price - p) / p AS r FROM s WHERE p <> 0),
+q AS (SELECT symbol, sum(r * r) AS q FROM r GROUP BY symbol),
+p AS (SELECT DISTINCT a.symbol AS sec1, b.symbol AS sec2 FROM watchlists a JOIN watchlists b ON a.symbol < b.symbol
+      WHERE a.list_name = 'front' AND b.list_name = 'front'),
+o AS (SELECT sec1, sec2, count(*) AS n, sum(x.r * y.r) AS s FROM p JOIN r x ON x.symbol = sec1
+      JOIN r y ON y.symbol = sec2 AND x.a < y.b AND y.a < x.b GROUP BY sec1, sec2)
+SELECT p.sec1, p.sec2, coalesce(o.n, 0) AS n, CASE WHEN q1.q > 0 AND q2.q > 0 THEN o.s / sqrt(q1.q * q2.q) END AS correlation
+FROM p LEFT JOIN o ON o.sec1 = p.sec1 AND o.sec2 = p.sec2 LEFT JOIN q q1 ON q1.symbol = p.sec1 LEFT JOIN q q2 ON q2.symbol = p.sec2
+"""
