@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fixtures import THREE_SYMBOL_CLOSES
 from tickgrid.operators import correlation as corr
 from tickgrid.operators import series
+from tickgrid.operators.pair_tiles import tile_correlations
 from tickgrid.sources.result_files import correlation_lines
 
 
@@ -106,6 +107,23 @@ def test_correlation_is_symmetric_and_bounded(spark, odd_dir):
             assert math.isclose(a[k][1], b[k][1], abs_tol=1e-12)
 
 
+@pytest.mark.parametrize("stretch, blocks", [(3, 1), (7, 3), (1 << 13, 4)])
+def test_tiles_match_aligned_rows(spark, stretch, blocks):
+    rng = np.random.default_rng(3)
+    rows = [(f"S{k}", 5, int(b), float(rng.integers(0, 9))) for k in range(7)
+            for b in sorted(set(rng.integers(-20, 30, 6 * k + 1).tolist()))]
+    closes = spark.createDataFrame(rows, "symbol string, width_ms long, bucket long, close double")
+    returns = corr.pair_returns(corr.align_common(closes), ["width_ms"])
+    want = corr.lagged_correlations(returns, corr.all_symbol_pairs(closes), [5, 6], (0, 1, 3)).collect()
+    got = tile_correlations(closes, [5, 6], (0, 1, 3), stretch, blocks).collect()
+    found = {tuple(r)[:4]: r for r in got}
+    assert len(got) == len(found) == len(want) == 21 * 2 * 3
+    for r in want:
+        other = found[tuple(r)[:4]]
+        assert other.n == r.n
+        assert other.correlation == (None if r.correlation is None else pytest.approx(r.correlation, abs=1e-9))
+
+
 def test_correlation_lines_parse_back(spark):
     rows = [("A", "B", 5, 3, 0.5), ("A", "C", 5, 0, None), ("B", "C", 10, 9, 1.2345e-7), ("C", "D", 5, 9, -1.0)]
     df = spark.createDataFrame(rows, "sec1 string, sec2 string, width_ms long, n long, correlation double")

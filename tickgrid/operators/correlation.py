@@ -1,9 +1,9 @@
 """Pair alignment, pair returns and return correlation.
 
 Returns of a pair are taken after the two close series are aligned on the buckets
-where both traded, so a return spans the buckets either side skipped. The whole
-market is handled in one plan: closes are joined per bucket, returns come from the
-chunked previous-row operator, and the coefficient is one mergeable aggregate.
+where both traded, so a return spans the buckets either side skipped. The aligned rows
+and returns of a few pairs are DataFrames of their own. The coefficients of many pairs come
+from tiles of symbols, as their aligned rows would outgrow the closes by far.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.functions.stats import pearson_columns
+from tickgrid.operators.pair_tiles import tile_correlations
 from tickgrid.operators.series import CHUNK_BUCKETS, simple_return, with_following, with_previous
 from tickgrid.session import materialize, run_folder
 
@@ -116,25 +117,25 @@ def pair_correlations(closes: DataFrame, pairs: DataFrame | None, widths_ms: Seq
     """Return correlation per pair and width: ``sec1, sec2, width_ms, n, correlation``.
 
     Every pair of ``pairs`` (or, when None, every pair of symbols present in
-    ``closes``) gets one row per width, ``n = 0`` and NULL when nothing aligns. The
-    closes are stored once in the shared checkpoint folder, since both sides of
-    the alignment and the pair list read them.
+    ``closes``) gets one row per width, ``n = 0`` and NULL when nothing aligns.
     """
-    closes = stored_closes(closes)
-    stats = traded_pair_correlations(closes, pairs)
-    if pairs is None:
-        wanted = all_symbol_pairs(closes.select("symbol"))
-    else:
-        wanted = pairs.select("sec1", "sec2").distinct()
-    wanted = pairs_by_width(wanted, widths_ms)
-    out = wanted.join(stats, ["sec1", "sec2", "width_ms"], "left")
-    return out.select("sec1", "sec2", "width_ms", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-                      F.col("correlation"))
+    return lagged_pair_correlations(closes, pairs, widths_ms, (0,)).drop("shift")
+
 
+def lagged_pair_correlations(closes: DataFrame, pairs: DataFrame | None, widths_ms: Sequence[int],
+                             shifts: Sequence[int] = (0, 1, 2)) -> DataFrame:
+    """:func:`lagged_correlations` straight from the closes, whose aligned rows are never stored.
 
-def traded_pair_correlations(closes: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """The rows of :func:`pair_correlations` for pairs with at least one return."""
-    return correlate(pair_returns(align_common(closes, pairs), ["width_ms"]), ["sec1", "sec2", "width_ms"])
+    The closes are stored once in the shared checkpoint folder, since the symbols and
+    the series are both read from them. ``pairs`` is as in :func:`pair_correlations`.
+    """
+    found = tile_correlations(stored_closes(closes), widths_ms, shifts)
+    if pairs is None:
+        return found
+    wanted = pairs_by_width(pairs.select("sec1", "sec2").distinct(), widths_ms)
+    wanted = wanted.withColumn("shift", F.explode(F.array(*[F.lit(s) for s in sorted({int(s) for s in shifts})])))
+    return wanted.join(found, ["sec1", "sec2", "width_ms", "shift"], "left").select(
+        "sec1", "sec2", "width_ms", "shift", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "correlation")
 
 
 def stored_closes(closes: DataFrame) -> DataFrame:
