@@ -115,9 +115,8 @@ def lagged_correlations(spark: SparkSession, tables_dir: str, list_name: str = "
 def lagged_correlations_all_pairs(spark: SparkSession, tables_dir: str, widths_ms: Sequence[int] = (60_000, 300_000),
                                   shifts: Sequence[int] = (0, 1, 2), origin: str = ORIGIN) -> DataFrame:
     """Lagged return correlation of every pair of traded symbols, to find symbols that follow others."""
-    closes = corr.stored_closes(series.close_series(_trades(spark, tables_dir), list(widths_ms), origin))
-    rets = corr.pair_returns(corr.align_common(closes), ["width_ms"], keep_chunk=True)
-    return corr.lagged_correlations(rets, corr.all_symbol_pairs(closes), list(widths_ms), shifts)
+    closes = series.close_series(_trades(spark, tables_dir), list(widths_ms), origin)
+    return corr.lagged_pair_correlations(closes, None, list(widths_ms), shifts)
 
 
 def all_pairs_correlation(spark: SparkSession, tables_dir: str,
@@ -151,7 +150,7 @@ def market_factor(spark: SparkSession, tables_dir: str, width_ms: int = 300_000,
     """
     closes = corr.stored_closes(series.close_series(_trades(spark, tables_dir), [width_ms], origin))
     symbols = checkpoint(closes.select(F.col("symbol").alias("i")).distinct())
-    found = corr.traded_pair_correlations(closes).where((F.col("n") >= min_n) & (F.col("correlation") != 0))
+    found = corr.tile_correlations(closes, [width_ms]).where((F.col("n") >= min_n) & (F.col("correlation") != 0))
     alone = symbols.select("i", F.col("i").alias("j"), F.lit(1.0).alias("value"))
     half = checkpoint(found.select(F.col("sec1").alias("i"), F.col("sec2").alias("j"), F.col("correlation").alias("value")).unionByName(alone))
     return symmetric_power_iteration(half, symbols, steps).select(F.col("i").alias("symbol"), F.col("x").alias("weight"))
