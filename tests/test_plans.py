@@ -56,7 +56,7 @@ def test_plan_stays_in_jvm_and_partitions_windows(spark, odd_dir, report):
     assert "windowspecdefinition(specifiedwindowframe" not in plan
 
 
-@pytest.mark.parametrize("name", ["all_pairs_correlation", "lagged_correlations_all_pairs", "strongest_pairs"])
+@pytest.mark.parametrize("name", ["all_pairs_correlation", "lagged_correlations_all_pairs", "strongest_pairs", "watchlist_correlations"])
 def test_many_pairs_never_shuffle_their_aligned_rows(spark, odd_dir, name):
     plan = getattr(correlation_reports, name)(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     shuffled = re.findall(r"hashpartitioning\((.*?)\)", plan)
