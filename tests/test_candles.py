@@ -140,3 +140,17 @@ def test_no_trade_in_filters_gives_empty_result_with_schema(spark):
     t = _trades(spark, [("A", "20250203090000000000", 1, 1.0)])
     out = candles.session_candles(t, 3_600_000)
     assert out.columns == ["symbol", "start", "open", "high", "low", "close"] and out.count() == 0
+
+
+def test_several_widths_sort_each_trade_once(spark):
+    rows = [(s, dt.datetime(2025, 2, 3, 9, 58) + dt.timedelta(seconds=37 * k), k % 5, float(k * 7 % 11)) for s in ("A", "B") for k in range(400)]
+    trades = spark.createDataFrame(rows, "symbol string, moment timestamp_ntz, deal_id long, price double")
+    origin = "2025-02-03 10:03:00"
+    several = candles.multi_width_candles(trades, [300_000, 60_000, 3_600_000], origin)
+    apart = [tuple(r) for w in (60_000, 300_000, 3_600_000) for r in candles.multi_width_candles(trades, [w], origin).collect()]
+    assert sorted(tuple(r) for r in several.collect()) == sorted(apart)
+    # Rows are copied for each width only after trades have been folded into candles.
+    plan = several._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.rindex("Aggregate [")
+    assert sorted(tuple(r)[1:] for r in candles.multi_width_candles(trades, [120_000, 300_000], origin).collect()) == sorted(
+        tuple(r)[1:] for w in (120_000, 300_000) for r in candles.multi_width_candles(trades, [w], origin).collect())
