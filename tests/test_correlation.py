@@ -124,6 +124,12 @@ def test_tiles_match_aligned_rows(spark, stretch, blocks):
         assert other.correlation == (None if r.correlation is None else pytest.approx(r.correlation, abs=1e-9))
 
 
+def test_a_close_is_copied_for_few_blocks_of_symbols(spark):
+    closes = spark.range(3000).selectExpr("concat('s', id) as symbol", "60000L as width_ms", "id % 7 as bucket", "id + 1.5D as close")
+    tiles = tile_correlations(closes, [60_000]).rdd.getNumPartitions()
+    assert tiles == 7 * 8 // 2
+
+
 def test_correlation_lines_parse_back(spark):
     rows = [("A", "B", 5, 3, 0.5), ("A", "C", 5, 0, None), ("B", "C", 10, 9, 1.2345e-7), ("C", "D", 5, 9, -1.0)]
     df = spark.createDataFrame(rows, "sec1 string, sec2 string, width_ms long, n long, correlation double")

@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from tickgrid.functions.stats import DEFAULT_REL_TOL
 from tickgrid.functions.timecols import floor_div
 
-# Symbols of a block on average, and the fewest blocks, which keep many tasks busy.
-BLOCK_SYMBOLS = 400
-MIN_BLOCKS = 10
+# Symbols of a block on average, and the fewest blocks, which keep many tasks busy. Each close is
+# copied once for each block, so more blocks take more disk and larger ones more memory.
+BLOCK_SYMBOLS = 1000
+MIN_BLOCKS = 7
+
+# Most symbols whose blocks are broadcast to their closes; more are joined by shuffle.
+MAX_BROADCAST_SYMBOLS = 200_000
 
 # Bucket numbers of a stretch.
 STRETCH = 1 << 13
@@ -46,17 +50,20 @@ def tile_correlations(closes: DataFrame, widths_ms: Sequence[int], shifts: Seque
         raise ValueError("shifts must be non-negative")
     widths_ms = [int(w) for w in widths_ms]
     symbols = closes.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-    blocks = blocks or max(MIN_BLOCKS, -(-symbols.count() // BLOCK_SYMBOLS))
+    known = symbols.count()
+    blocks = blocks or max(MIN_BLOCKS, -(-known // BLOCK_SYMBOLS))
     block = Window.partitionBy("block")
     places = symbols.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")).select(
         "symbol", "block", (F.row_number().over(block.orderBy("symbol")) - 1).alias("place"),
         F.count("symbol").over(block).cast("int").alias("size"))
-    part = F.struct(F.pmod("bucket", F.lit(stretch)).cast("int").alias("at"), "close")
-    series = closes.where(F.col("bucket").isNotNull() & F.col("close").isNotNull()).groupBy(
-        "symbol", "width_ms", floor_div(F.col("bucket"), stretch).alias("stretch")).agg(F.sort_array(F.collect_list(part)).alias("part"))
+    part = F.struct(F.pmod("bucket", F.lit(stretch)).cast("short" if stretch <= 1 << 15 else "int").alias("at"), "close")
+    usable = F.col("width_ms").isin(widths_ms) & F.col("bucket").isNotNull() & F.col("close").isNotNull()
+    series = closes.where(usable).groupBy("symbol", "width_ms", floor_div(F.col("bucket"), stretch).alias("stretch")).agg(
+        F.sort_array(F.collect_list(part)).alias("part"))
+    series = series.join(F.broadcast(places) if known <= MAX_BROADCAST_SYMBOLS else places, "symbol")
     # A symbol without a close at some width still has a row there, so that its pairs are listed.
     widths = F.explode(F.array(*[F.lit(w).cast("long") for w in widths_ms]))
-    series = places.withColumn("width_ms", widths).join(series, ["symbol", "width_ms"], "left")
+    series = series.unionByName(places.withColumn("width_ms", widths), allowMissingColumns=True)
     tile = ["width_ms", "left", "right"]
     dealt = series.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
         "width_ms", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "stretch",
