@@ -53,6 +53,17 @@ def test_unpaired_request_gets_a_row(spark):
         ("NEVER", "X", 1, 0, None), ("NEVER", "X", 2, 0, None)]
 
 
+def test_a_pair_gets_its_row_in_every_group(spark):
+    lists = spark.createDataFrame([("l", "X"), ("l", "Y"), ("l", "NEVER"), ("m", "Y"), ("m", "X"), (None, "X"), (None, "Y")],
+                                  "list_name string, symbol string")
+    found = corr.pair_correlations(_closes(spark), corr.symbol_pairs(lists), [1, 2], groups=["list_name"])
+    assert found.columns == ["list_name", "sec1", "sec2", "width_ms", "n", "correlation"]
+    alone = {tuple(r)[:3]: tuple(r)[3:] for r in corr.pair_correlations(_closes(spark), _pairs(spark, ["X", "Y", "NEVER"]), [1, 2]).collect()}
+    wanted = [(g, *pair) for g, pairs in (("l", alone), ("m", [k for k in alone if k[0] == "X"]), (None, [k for k in alone if k[0] == "X"])) for pair in pairs]
+    rows = {tuple(r)[:4]: tuple(r)[4:] for r in found.collect()}
+    assert rows == {k: alone[k[1:]] for k in wanted} and len(rows) == 10
+
+
 def test_symbol_pairs_exact_text(spark):
     lists = spark.createDataFrame([("l", "A"), ("l", "A"), ("l", "a"), ("l", "A "), ("m", "A")],
                                   "list_name string, symbol string")

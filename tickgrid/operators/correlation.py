@@ -113,29 +113,30 @@ def correlate(returns: DataFrame, keys: Sequence[str], x: str = "r1", y: str = "
     return returns.groupBy(*keys).agg(*pearson_columns(x, y))
 
 
-def pair_correlations(closes: DataFrame, pairs: DataFrame | None, widths_ms: Sequence[int]) -> DataFrame:
-    """Return correlation per pair and width: ``sec1, sec2, width_ms, n, correlation``.
+def pair_correlations(closes: DataFrame, pairs: DataFrame | None, widths_ms: Sequence[int], groups: Sequence[str] = ()) -> DataFrame:
+    """Return correlation per pair and width: ``*groups, sec1, sec2, width_ms, n, correlation``.
 
     Every pair of ``pairs`` (or, when None, every pair of symbols present in
-    ``closes``) gets one row per width, ``n = 0`` and NULL when nothing aligns.
+    ``closes``) gets one row per width, ``n = 0`` and NULL when nothing aligns. A pair
+    in several ``groups`` (columns of ``pairs``) is computed once and gets rows in each.
     """
-    return lagged_pair_correlations(closes, pairs, widths_ms, (0,)).drop("shift")
+    return lagged_pair_correlations(closes, pairs, widths_ms, (0,), groups).drop("shift")
 
 
 def lagged_pair_correlations(closes: DataFrame, pairs: DataFrame | None, widths_ms: Sequence[int],
-                             shifts: Sequence[int] = (0, 1, 2)) -> DataFrame:
+                             shifts: Sequence[int] = (0, 1, 2), groups: Sequence[str] = ()) -> DataFrame:
     """:func:`lagged_correlations` straight from the closes, whose aligned rows are never stored.
 
     The closes are stored once in the shared checkpoint folder, since the symbols and
-    the series are both read from them. ``pairs`` is as in :func:`pair_correlations`.
+    the series are both read from them. ``pairs`` and ``groups`` are as in :func:`pair_correlations`.
     """
     found = tile_correlations(stored_closes(closes), widths_ms, shifts)
     if pairs is None:
         return found
-    wanted = pairs_by_width(pairs.select("sec1", "sec2").distinct(), widths_ms)
+    wanted = pairs_by_width(pairs.select(*groups, "sec1", "sec2").distinct(), widths_ms)
     wanted = wanted.withColumn("shift", F.explode(F.array(*[F.lit(s) for s in sorted({int(s) for s in shifts})])))
     return wanted.join(found, ["sec1", "sec2", "width_ms", "shift"], "left").select(
-        "sec1", "sec2", "width_ms", "shift", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "correlation")
+        *groups, "sec1", "sec2", "width_ms", "shift", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "correlation")
 
 
 def stored_closes(closes: DataFrame) -> DataFrame:

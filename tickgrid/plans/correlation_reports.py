@@ -188,9 +188,7 @@ def watchlist_correlations(spark: SparkSession, tables_dir: str,
     """The correlation job for every stored watchlist at once: each distinct pair is computed once."""
     pairs, trades = _requested(spark, tables_dir, None)
     closes = series.close_series(trades, list(widths_ms), origin)
-    per_pair = corr.pair_correlations(closes, pairs, list(widths_ms))
-    return pairs.join(per_pair, ["sec1", "sec2"]).select(
-        "list_name", "sec1", "sec2", "width_ms", "n", "correlation")
+    return corr.pair_correlations(closes, pairs, list(widths_ms), groups=["list_name"])
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names). Tests run
